@@ -63,11 +63,12 @@ def _parse_schema(spec: RecordSpec) -> str:
     return f"{fields}, `{_CORRUPT}` STRING"
 
 
-def _convert(value: Column, kind: str) -> tuple[Column, Column]:
-    """Return (converted value, converts) for one variant field value.
+def _convert(value: Column, kind: str) -> tuple[Column, Column, Column]:
+    """Return (converted value, absent, blank text) for one variant field value.
 
-    ``converts`` is false when the value is present but cannot be bound to
-    the field type. Absent fields and JSON null give null and convert.
+    The value converts when the result is not null, or when it is absent
+    (missing or JSON null) or blank text (``""`` or ``"null"``); otherwise it
+    is present but cannot be bound to the field type.
 
     * long: JSON integers within signed 64 bits; fractions truncated toward
       zero; integer text (trimmed) such as ``"123"``; ``""`` and ``"null"``
@@ -84,39 +85,31 @@ def _convert(value: Column, kind: str) -> tuple[Column, Column]:
     is_integral = vtype.isin(*_INTEGRAL_TYPES)
     is_number = is_integral | vtype.startswith("DECIMAL") | vtype.isin("DOUBLE", "FLOAT")
     is_string = vtype == F.lit("STRING")
-    text = value.try_cast("string")
-    trimmed = F.regexp_replace(text, _TRIMMED, "")
-    empty_or_null_text = is_string & trimmed.isin("", "null")
+    # Text conversions are costly on long values; every use below sits in a
+    # branch that only strings reach, so numbers and booleans never pay for it.
+    trimmed = F.regexp_replace(value.try_cast("string"), _TRIMMED, "")
+    blank_text = is_string & trimmed.isin("", "null")
 
     if kind == "long":
-        from_text = F.when(trimmed.rlike("^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
         converted = (
-            F.when(absent | empty_or_null_text, F.lit(None).cast("bigint"))
+            F.when(absent, F.lit(None).cast("bigint"))
             .when(is_number, value.try_cast("bigint"))
-            .when(is_string, from_text)
+            .when(is_string & trimmed.rlike("^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
         )
-        ok = absent | empty_or_null_text | converted.isNotNull()
-        return converted, ok
-
-    if kind == "string":
+    elif kind == "string":
         converted = F.when(absent, F.lit(None).cast("string")).when(
-            is_string | is_number | (vtype == F.lit("BOOLEAN")), text
-        )
-        ok = absent | converted.isNotNull()
-        return converted, ok
-
-    if kind == "boolean":
+            is_string | is_number | (vtype == F.lit("BOOLEAN")), value.try_cast("string"))
+    elif kind == "boolean":
         converted = (
-            F.when(absent | empty_or_null_text, F.lit(None).cast("boolean"))
+            F.when(absent, F.lit(None).cast("boolean"))
             .when(vtype == F.lit("BOOLEAN"), value.try_cast("boolean"))
+            .when(is_integral, value.try_cast("bigint") != F.lit(0))
             .when(is_string & trimmed.isin("true", "True"), F.lit(True))
             .when(is_string & trimmed.isin("false", "False"), F.lit(False))
-            .when(is_integral, value.try_cast("bigint") != F.lit(0))
         )
-        ok = absent | empty_or_null_text | converted.isNotNull()
-        return converted, ok
-
-    raise ValueError(f"unknown field kind {kind!r}")
+    else:
+        raise ValueError(f"unknown field kind {kind!r}")
+    return converted, absent, blank_text
 
 
 def decode(df: DataFrame, spec: RecordSpec, payload: str = "payload") -> DataFrame:
@@ -136,52 +129,51 @@ def decode(df: DataFrame, spec: RecordSpec, payload: str = "payload") -> DataFra
     # optimizer cannot inline it into every later reference and re-parse the
     # payload once per field; each payload is parsed exactly once.
     parsed_once = F.inline(F.array(F.struct(
-        utf8.alias("utf8"),
-        (raw.isNull() | (F.regexp_replace(text, f"^{_JSON_SPACE}|{_JSON_SPACE}$", "") == F.lit("null"))).alias("is_null"),
-        text.rlike(f"^{_JSON_SPACE}\\{{").alias("is_object"),
-        parsed.alias("v"),
-        keys.alias("keys"),
+        utf8.alias("_utf8"),
+        (raw.isNull() | (F.regexp_replace(text, f"^{_JSON_SPACE}|{_JSON_SPACE}$", "") == F.lit("null"))).alias("_is_null"),
+        text.rlike(f"^{_JSON_SPACE}\\{{").alias("_is_object"),
+        parsed.alias("_v"),
+        keys.alias("_keys"),
     )))
-    staged = df.select(*df.columns, parsed_once).select(
-        *df.columns, F.struct("utf8", "is_null", "is_object", "v", "keys").alias("_dec"))
-    d = F.col("_dec")
+    staged = df.select(*df.columns, parsed_once)
+
+    # Field conversions also sit behind a generator, so a filter on the
+    # outcome cannot be pushed below them and evaluate them a second time.
+    v = F.col("_v")
+    conversions = []
+    for field in spec.fields:
+        value, absent, blank = _convert(v[field.json_name], field.kind)
+        conversions += [value.alias(f"_val_{field.column}"), absent.alias(f"_abs_{field.column}"),
+                        blank.alias(f"_blank_{field.column}")]
+    staged = staged.select(*df.columns, "_utf8", "_is_null", "_is_object", "_keys",
+                           F.col("_v")[_CORRUPT].alias("_corrupt"), v.isNull().alias("_no_struct"),
+                           F.inline(F.array(F.struct(*conversions))))
+
     malformed = (
-        ~d["utf8"]
-        | ~d["is_object"]
-        | d["v"].isNull()
-        | d["v"][_CORRUPT].isNotNull()
-        | d["keys"].isNull()
+        ~F.col("_utf8") | ~F.col("_is_object") | F.col("_no_struct") | F.col("_corrupt").isNotNull() | F.col("_keys").isNull()
     )
     allowed = F.array(*[F.lit(n) for n in spec.json_names])
-    unknown = F.size(F.array_except(d["keys"], allowed)) > 0
-
-    converted: list[tuple[FieldSpec, Column, Column]] = []
-    for field in spec.fields:
-        value, ok = _convert(d["v"][field.json_name], field.kind)
-        converted.append((field, value, ok))
+    unknown = F.size(F.array_except(F.col("_keys"), allowed)) > 0
     all_ok = F.lit(True)
-    for _, _, ok in converted:
+    for field in spec.fields:
+        ok = F.col(f"_val_{field.column}").isNotNull() | F.col(f"_abs_{field.column}") | F.col(f"_blank_{field.column}")
         all_ok = all_ok & F.coalesce(ok, F.lit(False))
 
     reason = (
-        F.when(d["is_null"], F.lit(None).cast("string"))
+        F.when(F.col("_is_null"), F.lit(None).cast("string"))
         .when(malformed, F.lit(MALFORMED))
         .when(unknown, F.lit(UNKNOWN_FIELD))
         .when(~all_ok, F.lit(BAD_TYPE))
     )
-    status = F.when(d["is_null"], F.lit(DROPPED_NULL)).when(reason.isNotNull(), F.lit(REJECTED)).otherwise(F.lit(KEPT))
-
-    out = staged.withColumn("_outcome", F.struct(
-        status.alias("status"),
-        reason.alias("reason"),
-        *[value.alias(field.column) for field, value, _ in converted],
-    ))
-    kept = F.col("_outcome.status") == F.lit(KEPT)
-    return out.select(
+    staged = staged.withColumn("reason", reason)
+    status = (F.when(F.col("_is_null"), F.lit(DROPPED_NULL))
+              .when(F.col("reason").isNotNull(), F.lit(REJECTED)).otherwise(F.lit(KEPT)))
+    kept = F.col("decode_status") == F.lit(KEPT)
+    return staged.withColumn("decode_status", status).select(
         *df.columns,
-        F.col("_outcome.status").alias("decode_status"),
-        F.col("_outcome.reason").alias("reason"),
-        *[F.when(kept, F.col(f"_outcome.{field.column}")).alias(field.column) for field in spec.fields],
+        "decode_status",
+        "reason",
+        *[F.when(kept, F.col(f"_val_{field.column}")).alias(field.column) for field in spec.fields],
     )
 
 

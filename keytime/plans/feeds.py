@@ -45,7 +45,7 @@ def kept_titles(records: DataFrame) -> DataFrame:
         .where(F.col("decode_status") == KEPT)
         .select("topic_partition", "record_offset", F.col("record_ts").alias("ts"), "id", "name", "role", "is_manager")
     )
-    return typed.dropDuplicates(["topic_partition", "record_offset"])
+    return distinct_records(typed)
 
 
 def kept_times(records: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def kept_times(records: DataFrame) -> DataFrame:
         .where(F.col("decode_status") == KEPT)
         .select("topic_partition", "record_offset", F.col("record_ts").alias("ts"), "title_id", "hours")
     )
-    return typed.dropDuplicates(["topic_partition", "record_offset"])
+    return distinct_records(typed)
 
 
 def titles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,13 +77,15 @@ def read_commit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Collapse rows landed twice (equal topic, partition and offset) into one.
+    """Collapse rows landed twice into one.
 
-    The record id is spread evenly across partitions, so this shuffle has no
-    hot key. Callers project to the columns they need first, so only those
-    columns move.
+    Rows equal in topic, partition and offset are whole copies, so a
+    whole-row distinct removes exactly them; it runs as a hash aggregate with
+    map-side combine, and distinct rows spread evenly over the shuffle.
+    Callers project to the columns they need first, so only those columns
+    move.
     """
-    return records.dropDuplicates(RECORD_ID)
+    return records.distinct()
 
 
 def key_text(col: str = "record_key"):
