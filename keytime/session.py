@@ -24,9 +24,17 @@ JOB_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "keytime", shuffle_partitions: int = 8) -> SparkSession:
-    """Create or fetch a session with the settings the jobs expect."""
+def build_session(master: str = "local[*]", app: str = "keytime", shuffle_partitions: int = 8,
+                  local_memory: str = "16g") -> SparkSession:
+    """Create or fetch a session with the settings the jobs expect.
+
+    In local mode every task runs in the driver's JVM, so the driver gets
+    ``local_memory`` of heap; on a cluster, memory comes from the submit
+    settings.
+    """
     builder = SparkSession.builder.master(master).appName(app)
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", local_memory)
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
