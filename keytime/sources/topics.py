@@ -91,3 +91,30 @@ def distinct_records(records: DataFrame) -> DataFrame:
 def key_text(col: str = "record_key"):
     """The incoming message key as UTF-8 text; null stays null."""
     return F.make_valid_utf8(F.col(col))
+
+
+def kafka_envelope(records: DataFrame) -> DataFrame:
+    """Project records from Spark's Kafka source onto the envelope columns."""
+    return records.select(
+        F.col("key").alias("record_key"),
+        F.col("value").alias("payload"),
+        "topic",
+        F.col("partition").alias("topic_partition"),
+        F.col("offset").alias("record_offset"),
+        F.col("timestamp").alias("record_ts"),
+    )
+
+
+def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[str], streaming: bool = True,
+               options: dict[str, str] | None = None) -> DataFrame:
+    """Subscribe to ``topics`` from the earliest offset when no position is saved.
+
+    Needs the Spark Kafka connector on the classpath. A streaming query keeps
+    its own offsets in its checkpoint; a batch read covers earliest to latest.
+    """
+    reader = spark.readStream if streaming else spark.read
+    reader = (reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest"))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return kafka_envelope(reader.load())
