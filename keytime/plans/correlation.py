@@ -42,12 +42,17 @@ def _time_side(times: DataFrame) -> DataFrame:
     )
 
 
-def typed_pairs(titles: DataFrame, times: DataFrame, window_ms: int, bucket_ms: int | None = None) -> DataFrame:
-    """One row per (title, time) pair of equal non-null id within ``window_ms``."""
+def typed_pairs(titles: DataFrame, times: DataFrame, window_ms: int, bucket_ms: int | None = None,
+                hot: DataFrame | None = None) -> DataFrame:
+    """One row per (title, time) pair of equal non-null id within ``window_ms``.
+
+    ``hot`` (from :func:`keytime.operators.interval_join.heavy_keys` over the
+    times) salts ids that hold a large share of the work-time reports.
+    """
     pairs = interval_join(
         _title_side(titles), _time_side(times),
         left_key="id", right_key="title_id", left_time="title_ts", right_time="time_ts",
-        window_ms=window_ms, bucket_ms=bucket_ms,
+        window_ms=window_ms, bucket_ms=bucket_ms, hot=hot,
     )
     return pairs.select(*PAIR_COLUMNS)
 

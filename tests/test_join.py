@@ -104,3 +104,24 @@ def test_hours_outer(spark, sf001):
     assert lonely.where("sum_hours != 0").count() == 0
     assert outer.count() == inner.count() + lonely.count()
     assert inner.where("role is not null or is_manager is not null").count() == 0
+
+
+def test_salted_heavy_keys_give_same_pairs(spark, sf001):
+    from keytime.operators.interval_join import heavy_keys
+
+    titles = feeds.titles(spark, sf001)
+    times = feeds.times(spark, sf001)
+    hot = heavy_keys(times, "title_id", min_share=0.01)
+    assert hot.count() >= 1
+    key = ["title_partition", "title_offset", "time_partition", "time_offset"]
+    for window_ms in (0, correlation.SEVEN_DAYS_MS):
+        plain = correlation.typed_pairs(titles, times, window_ms).select(*key).collect()
+        salted = correlation.typed_pairs(titles, times, window_ms, hot=hot).select(*key).collect()
+        assert sorted(plain) == sorted(salted)
+
+
+def test_forced_salts_on_handmade_rows(spark):
+    t, w = _frames(spark)
+    hot = spark.createDataFrame([(1, 3), (3, 5)], "key long, salts int")
+    assert _labels(correlation.typed_pairs(t, w, correlation.SEVEN_DAYS_MS, hot=hot)) == \
+        ["Aa", "Ab", "Ba", "Bb", "Cc", "Dd", "Df"]
