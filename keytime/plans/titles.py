@@ -148,3 +148,20 @@ def _last_title(merged: DataFrame) -> DataFrame:
     carry = marks.withColumn("_carry", F.last("_t", ignorenulls=True).over(earlier)).select("id", "_day", "_carry")
     c = c.join(carry, ["id", "_day"], "left")
     return c.withColumn("as_of", F.coalesce("_in", "_carry")).drop("_in", "_carry", "_day")
+
+
+def hours_by_role_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily reported hours per role, each report counted under the title its id had at that moment.
+
+    Built on the as-of enrichment, so a position that changes role is
+    counted under the old role before the change and the new one after.
+    Reports whose id has no earlier announcement are grouped under a null
+    role. One row per role (exact text, null its own group) and UTC day:
+    reports, hours (sum of non-null hours), positions (distinct ids).
+    """
+    enriched = times_with_title_as_of(spark, tables_dir).where(F.col("title_id").isNotNull())
+    return enriched.groupBy("role", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.coalesce(F.sum("hours"), F.lit(0)).cast("bigint").alias("hours"),
+        F.countDistinct("title_id").alias("positions"),
+    )
