@@ -5,7 +5,7 @@ partition" or "the previous announcement of this id" are prefix scans over an
 ordered group. A plain window over the group puts the whole group in one
 task, and one Kafka partition or one busy id can hold a large share of all
 records. Here every group is cut into chunks by a column that grows with the
-order (an offset range, a day): the scan runs per (group, chunk) window, and
+order (an offset range, an hour of event time): the scan runs per (group, chunk) window, and
 a small chunk-level pass carries the state of earlier chunks forward. Chunk
 tables have one row per chunk, so the carry pass is tiny.
 """
@@ -24,9 +24,14 @@ def offset_chunk(col: str = "record_offset", size: int = 1_000_000) -> Column:
     return F.floor(F.col(col) / F.lit(size))
 
 
-def day_chunk(col: str = "ts") -> Column:
-    """Chunks of one UTC day of event time."""
-    return F.floor(F.unix_millis(F.col(col)) / F.lit(86_400_000))
+def time_chunk(col: str = "ts", width_ms: int = 3_600_000) -> Column:
+    """Chunks of ``width_ms`` of event time (one hour by default).
+
+    Rows per chunk grow with the data rate, not with history length; an hour
+    keeps even a busy id's chunk small while the carry pass over chunks stays
+    at a few hundred rows per id for a month of history.
+    """
+    return F.floor(F.unix_millis(F.col(col)) / F.lit(width_ms))
 
 
 def running_max_before(df: DataFrame, keys: list[str], order: list[str], value: str, chunk: Column, out: str) -> DataFrame:

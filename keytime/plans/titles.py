@@ -2,9 +2,9 @@
 
 Titles are events: one position id is announced many times and its role or
 manager flag may change. An id's announcements are ordered by event time,
-then partition, then offset. Ordered scans run per (id, day) chunk with a
-small carry pass between days (:mod:`keytime.operators.sequence`), so an id
-with a long history never lands in one task.
+then partition, then offset. Ordered scans run per (id, hour) chunk with a
+small carry pass between hours (:mod:`keytime.operators.sequence`), so an id
+with a long or busy history never lands in one task.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keytime.operators.sequence import day_chunk, previous_row, running_count
+from keytime.operators.sequence import time_chunk, previous_row, running_count
 from keytime.plans import feeds
 from keytime.session import work_dir
 
@@ -61,7 +61,7 @@ def title_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def title_role_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Announcements whose role or manager flag differs from the id's previous announcement."""
-    r = previous_row(announcements(spark, tables_dir), ["id"], ORDER, ["role", "is_manager"], day_chunk())
+    r = previous_row(announcements(spark, tables_dir), ["id"], ORDER, ["role", "is_manager"], time_chunk())
     changed = ~F.col("role").eqNullSafe(F.col("previous_role")) | ~F.col("is_manager").eqNullSafe(F.col("previous_is_manager"))
     return r.where(F.col("previous_exists") & changed).select(
         "id", "ts", "topic_partition", "record_offset", "previous_role", "role", "previous_is_manager", "is_manager")
@@ -69,14 +69,14 @@ def title_role_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history(titles: DataFrame) -> DataFrame:
     """Validity intervals: one version per run of identical announcements of an id."""
-    r = previous_row(titles, ["id"], ORDER, ["name", "role", "is_manager"], day_chunk())
+    r = previous_row(titles, ["id"], ORDER, ["name", "role", "is_manager"], time_chunk())
     same = (
         F.col("name").eqNullSafe(F.col("previous_name"))
         & F.col("role").eqNullSafe(F.col("previous_role"))
         & F.col("is_manager").eqNullSafe(F.col("previous_is_manager"))
     )
     r = r.withColumn("starts", ~F.col("previous_exists") | ~same)
-    r = running_count(r, ["id"], ORDER, "starts", day_chunk(), "version")
+    r = running_count(r, ["id"], ORDER, "starts", time_chunk(), "version")
     versions = r.groupBy("id", "version").agg(
         F.min(F.struct(*[F.col(c) for c in ORDER], "name", "role", "is_manager")).alias("first"),
         F.count(F.lit(1)).alias("announcements"),
@@ -110,8 +110,8 @@ def times_with_title_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     An as-of join done as a merge of both feeds: titles and times of one id
     are ordered together by time (a title before a time at the same
     instant), and each time takes the latest title before it. The ordered
-    scan runs per (id, day) chunk with a carry between days, so a busy id is
-    spread over its days; every time appears exactly once.
+    scan runs per (id, hour) chunk with a carry between hours, so a busy id
+    is spread over its hours; every time appears exactly once.
     """
     titles = announcements(spark, tables_dir).select(
         "id", "ts", F.lit(0).alias("kind"), "topic_partition", "record_offset",
@@ -136,18 +136,18 @@ def times_with_title_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _last_title(merged: DataFrame) -> DataFrame:
     """Carry the latest non-null ``title`` forward in (ts, kind, partition, offset) order per id."""
     order = ["ts", "kind", "topic_partition", "record_offset"]
-    c = merged.withColumn("_day", day_chunk())
-    within = Window.partitionBy("id", "_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    c = merged.withColumn("_hour", time_chunk())
+    within = Window.partitionBy("id", "_hour").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     c = c.withColumn("_in", F.last("title", ignorenulls=True).over(within))
-    # The last title of each (id, day); one row per day, so the carry pass is small.
-    per_day = c.where(F.col("kind") == 0).groupBy("id", "_day").agg(
-        F.max(F.struct(*[F.col(o) for o in order], "title")).alias("_dlast"))
-    day_list = c.select("id", "_day").distinct()
-    marks = day_list.join(per_day.select("id", "_day", F.col("_dlast.title").alias("_t")), ["id", "_day"], "left")
-    earlier = Window.partitionBy("id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = marks.withColumn("_carry", F.last("_t", ignorenulls=True).over(earlier)).select("id", "_day", "_carry")
-    c = c.join(carry, ["id", "_day"], "left")
-    return c.withColumn("as_of", F.coalesce("_in", "_carry")).drop("_in", "_carry", "_day")
+    # The last title of each (id, hour); one row per hour, so the carry pass is small.
+    per_hour = c.where(F.col("kind") == 0).groupBy("id", "_hour").agg(
+        F.max(F.struct(*[F.col(o) for o in order], "title")).alias("_hlast"))
+    hour_list = c.select("id", "_hour").distinct()
+    marks = hour_list.join(per_hour.select("id", "_hour", F.col("_hlast.title").alias("_t")), ["id", "_hour"], "left")
+    earlier = Window.partitionBy("id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carry = marks.withColumn("_carry", F.last("_t", ignorenulls=True).over(earlier)).select("id", "_hour", "_carry")
+    c = c.join(carry, ["id", "_hour"], "left")
+    return c.withColumn("as_of", F.coalesce("_in", "_carry")).drop("_in", "_carry", "_hour")
 
 
 def hours_by_role_day(spark: SparkSession, tables_dir: str) -> DataFrame:
