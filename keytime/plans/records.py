@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from keytime.functions.decode import KEPT, REJECTED, decode, payload_text
+from keytime.functions.decode import DROPPED_NULL, KEPT, REJECTED, decode, payload_text
 from keytime.functions.encode import job_key, title_json
 from keytime.plans import feeds, pipeline
 from keytime.schemas import TOPIC_SPECS
@@ -162,13 +162,18 @@ def audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from keytime.plans import correlation
 
     outcome = feeds.outcomes(spark, tables_dir)
-    stage = F.when(F.col("decode_status") == KEPT, "kept").when(F.col("decode_status") == REJECTED, "rejected").otherwise("null_dropped")
-    per_stage = outcome.groupBy("topic", stage.alias("stage")).agg(F.count(F.lit(1)).alias("records"))
-    read = outcome.groupBy("topic").agg(F.count(F.lit(1)).alias("records")).select("topic", F.lit("read").alias("stage"), "records")
+    per_topic = outcome.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("read"),
+        F.count_if(F.col("decode_status") == DROPPED_NULL).alias("null_dropped"),
+        F.count_if(F.col("decode_status") == REJECTED).alias("rejected"),
+        F.count_if(F.col("decode_status") == KEPT).alias("kept"),
+    )
+    stages = per_topic.select("topic", F.expr(
+        "stack(4, 'read', read, 'null_dropped', null_dropped, 'rejected', rejected, 'kept', kept) AS (stage, records)"))
     pairs = correlation.typed_pairs(feeds.titles(spark, tables_dir), feeds.times(spark, tables_dir), correlation.EXACT_MS)
     joined = pairs.agg(F.count(F.lit(1)).alias("records")).select(
         F.lit(None).cast("string").alias("topic"), F.lit("joined").alias("stage"), "records")
-    return per_stage.unionByName(read).unionByName(joined)
+    return stages.unionByName(joined)
 
 
 # ---- reference SQL (DuckDB dialect, tables registered as views by name) -------
