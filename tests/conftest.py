@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
     if not spark.conf.get("spark.checkpoint.dir", None):
         spark.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
     yield spark
+    spark.stop()
 
 
 @pytest.fixture(scope="session")
