@@ -176,7 +176,7 @@ def audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stages.unionByName(joined)
 
 
-# ---- reference SQL (DuckDB dialect, tables registered as views by name) -------
+# ---- the results as SQL (DuckDB dialect, tables registered as views by name) --
 
 # Each record of both topics once, nothing decoded.
 SOURCE_RECORDS_SQL = """

@@ -1,4 +1,4 @@
-"""A record-at-a-time reference decoder used only by the tests.
+"""A record-at-a-time brute-force decoder used only by the tests.
 
 It states the strict decoding rules directly in Python, one payload at a
 time, so the Spark column expressions can be checked against it on whole
