@@ -84,18 +84,3 @@ def outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("decode_status") == REJECTED, payload_text()).alias("payload"),
     )
     return distinct_records(t.unionByName(w))
-
-
-def rejects_of(outcome: DataFrame) -> DataFrame:
-    return outcome.where(F.col("decode_status") == REJECTED).select(*REJECT_COLUMNS)
-
-
-def routed_of(outcome: DataFrame) -> DataFrame:
-    return outcome.where(F.col("decode_status") == KEPT).select(*ROUTED_COLUMNS)
-
-
-__all__ = [
-    "TITLE_COLUMNS", "TIME_COLUMNS", "ROUTED_COLUMNS", "REJECT_COLUMNS",
-    "kept_titles", "kept_times", "titles", "times", "outcomes", "rejects_of", "routed_of",
-    "TITLES_TOPIC", "TIMES_TOPIC",
-]
