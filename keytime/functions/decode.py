@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keytime.schemas import FieldSpec, RecordSpec
+from keytime.schemas import RecordSpec
 
 KEPT = "kept"
 DROPPED_NULL = "null"
