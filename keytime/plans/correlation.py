@@ -115,6 +115,20 @@ def window_join_left_outer_7d(spark: SparkSession, tables_dir: str) -> DataFrame
     return typed_pairs_with_lonely_titles(feeds.titles(spark, tables_dir), feeds.times(spark, tables_dir), SEVEN_DAYS_MS)
 
 
+def project_title_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact-instant pairs projected to the output record type, unencoded.
+
+    id and name come from the title; role, is_manager and sum_hours are
+    always null, as the job's joiner sets only the first two.
+    """
+    pairs = window_join(spark, tables_dir, EXACT_MS)
+    return pairs.select(
+        F.col("id").cast("string").alias("key"), "id", "name",
+        F.lit(None).cast("string").alias("role"), F.lit(None).cast("boolean").alias("is_manager"),
+        F.lit(None).cast("bigint").alias("sum_hours"), F.greatest("title_ts", "time_ts").alias("ts"),
+    )
+
+
 # ---- carried hours (times joined to titles in the same window) ------------
 
 def window_join_hours(spark: SparkSession, tables_dir: str) -> DataFrame:

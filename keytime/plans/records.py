@@ -57,6 +57,26 @@ def dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def drop_null_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of both topics whose value is present: no null payload, not the text null.
+
+    The test is on the record, not its fields, so ``{}`` and malformed
+    payloads stay (they are decoded or rejected later). Each record once.
+    """
+    outcome = feeds.outcomes(spark, tables_dir).where(F.col("decode_status") != DROPPED_NULL)
+    return outcome.select("topic", "topic_partition", "record_offset", "ts")
+
+
+def rekey_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded titles under the job's key: the id as decimal text, or ``null`` without an id."""
+    return feeds.titles(spark, tables_dir).select(job_key("id").alias("key"), *feeds.TITLE_COLUMNS)
+
+
+def rekey_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded work times under the job's key: the title id as decimal text, or ``null``."""
+    return feeds.times(spark, tables_dir).select(job_key("title_id").alias("key"), *feeds.TIME_COLUMNS)
+
+
 def decode_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title records the strict decoder keeps, typed."""
     return feeds.titles(spark, tables_dir).select(*feeds.TITLE_COLUMNS)
