@@ -45,3 +45,9 @@ def title_time_json(id_col="id", name="name", role=None, is_manager=None, sum_ho
         ("isManager", opt(is_manager, "boolean")),
         ("sumHours", opt(sum_hours, "bigint")),
     ])
+
+
+def utc_day(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(86_400)).cast("int"))

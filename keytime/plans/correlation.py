@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keytime.functions.encode import title_time_json
+from keytime.functions.encode import title_time_json, utc_day
 from keytime.operators.interval_join import interval_join, interval_left_outer_join, unmatched
 from keytime.plans import feeds
 
@@ -242,7 +242,7 @@ def orphan_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hours_per_id_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily reported hours per position id."""
     times = feeds.times(spark, tables_dir).where(F.col("title_id").isNotNull())
-    return times.groupBy("title_id", F.to_date("ts").alias("day")).agg(
+    return times.groupBy("title_id", utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.coalesce(F.sum("hours"), F.lit(0)).cast("bigint").alias("hours"),
         F.count_if(F.col("hours").isNull()).alias("null_hours"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keytime.functions.decode import DROPPED_NULL, KEPT, REJECTED, decode, payload_text
-from keytime.functions.encode import job_key, title_json
+from keytime.functions.encode import job_key, title_json, utc_day
 from keytime.plans import feeds, pipeline
 from keytime.schemas import TOPIC_SPECS
 from keytime.session import work_dir
@@ -100,7 +100,7 @@ def decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rejects per topic and reason, with that day's record count and the reject share."""
-    outcome = feeds.outcomes(spark, tables_dir).withColumn("day", F.to_date("ts"))
+    outcome = feeds.outcomes(spark, tables_dir).withColumn("day", utc_day("ts"))
     per_day = outcome.groupBy("topic", "day").agg(F.count(F.lit(1)).alias("records"))
     rejects = outcome.where(F.col("decode_status") == REJECTED).groupBy("topic", "reason", "day").agg(
         F.count(F.lit(1)).alias("rejects"))

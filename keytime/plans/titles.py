@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytime.operators.sequence import time_chunk, previous_row, running_count
+from keytime.functions.encode import utc_day
 from keytime.plans import feeds
 from keytime.session import work_dir
 
@@ -160,7 +161,7 @@ def hours_by_role_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports, hours (sum of non-null hours), positions (distinct ids).
     """
     enriched = times_with_title_as_of(spark, tables_dir).where(F.col("title_id").isNotNull())
-    return enriched.groupBy("role", F.to_date("ts").alias("day")).agg(
+    return enriched.groupBy("role", utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("reports"),
         F.coalesce(F.sum("hours"), F.lit(0)).cast("bigint").alias("hours"),
         F.countDistinct("title_id").alias("positions"),

@@ -113,3 +113,13 @@ def test_audit_taps(spark, sf001):
     assert counts["joined"] == len(brute.pairs(brute.titles(sf001), brute.times(sf001), 0))
     null_keys = taps.where("stage = 'titles_keyed' and key = 'null'").count()
     assert null_keys == int(pd.isna(brute.titles(sf001).id).sum())
+
+
+def test_days_do_not_follow_session_time_zone(spark, sf001):
+    utc = sorted(tuple(r) for r in correlation.hours_per_id_day(spark, sf001).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = sorted(tuple(r) for r in correlation.hours_per_id_day(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
