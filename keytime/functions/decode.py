@@ -130,7 +130,7 @@ def decode(df: DataFrame, spec: RecordSpec, payload: str = "payload") -> DataFra
     # payload once per field; each payload is parsed exactly once.
     parsed_once = F.inline(F.array(F.struct(
         utf8.alias("_utf8"),
-        (raw.isNull() | (F.regexp_replace(text, f"^{_JSON_SPACE}|{_JSON_SPACE}$", "") == F.lit("null"))).alias("_is_null"),
+        is_null_value(payload).alias("_is_null"),
         text.rlike(f"^{_JSON_SPACE}\\{{").alias("_is_object"),
         parsed.alias("_v"),
         keys.alias("_keys"),
@@ -177,6 +177,12 @@ def decode(df: DataFrame, spec: RecordSpec, payload: str = "payload") -> DataFra
     )
 
 
+def is_null_value(payload: str = "payload") -> Column:
+    """True for a record without a value: a null payload or the JSON text ``null``."""
+    raw = F.col(payload)
+    return raw.isNull() | (F.regexp_replace(raw.cast("string"), f"^{_JSON_SPACE}|{_JSON_SPACE}$", "") == F.lit("null"))
+
+
 def payload_text(payload: str = "payload") -> Column:
     """Payload bytes as text, with invalid UTF-8 replaced by U+FFFD."""
     return F.make_valid_utf8(F.col(payload))

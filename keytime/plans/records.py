@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from keytime.functions.decode import DROPPED_NULL, KEPT, REJECTED, decode, payload_text
+from keytime.functions.decode import DROPPED_NULL, KEPT, REJECTED, decode, is_null_value, payload_text
 from keytime.functions.encode import job_key, title_json, utc_day
 from keytime.plans import feeds, pipeline
 from keytime.schemas import TOPIC_SPECS
@@ -63,8 +63,8 @@ def drop_null_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     The test is on the record, not its fields, so ``{}`` and malformed
     payloads stay (they are decoded or rejected later). Each record once.
     """
-    outcome = feeds.outcomes(spark, tables_dir).where(F.col("decode_status") != DROPPED_NULL)
-    return outcome.select("topic", "topic_partition", "record_offset", "ts")
+    records = read_topics(spark, tables_dir).where(~is_null_value()).select(*RECORD_ID, F.col("record_ts").alias("ts"))
+    return distinct_records(records)
 
 
 def rekey_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
