@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keytime.functions.decode import DROPPED_NULL, KEPT, REJECTED, decode, is_null_value, payload_text
 from keytime.functions.encode import job_key, title_json, utc_day
-from keytime.plans import feeds, pipeline
+from keytime.plans import correlation, feeds, pipeline
 from keytime.schemas import TOPIC_SPECS
 from keytime.session import work_dir
 from keytime.sources.topics import (
@@ -179,8 +179,6 @@ def audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Per topic, read = null_dropped + rejected + kept; the joined row (topic
     null) counts the output records.
     """
-    from keytime.plans import correlation
-
     outcome = feeds.outcomes(spark, tables_dir)
     per_topic = outcome.groupBy("topic").agg(
         F.count(F.lit(1)).alias("read"),
