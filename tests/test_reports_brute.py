@@ -123,3 +123,19 @@ def test_days_do_not_follow_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
+
+
+def test_late_data_report(spark, sf001):
+    from keytime.plans import delivery
+
+    report = {(r["topic"], r["topic_partition"], r["record_offset"]): r for r in streams.window_join_late_data(spark, sf001).collect()}
+    late = {(r["topic"], r["topic_partition"], r["record_offset"]) for r in delivery.late_records(spark, sf001).collect()}
+    kept = {("titles", r.topic_partition, r.record_offset) for r in brute.titles(sf001).itertuples()}
+    kept |= {("times", r.topic_partition, r.record_offset) for r in brute.times(sf001).itertuples()}
+    assert set(report) == late & kept
+    pairs = brute.pairs(brute.titles(sf001), brute.times(sf001), correlation.SEVEN_DAYS_MS)
+    at_risk = collections.Counter(("titles", r.title_partition, r.title_offset) for r in pairs.itertuples())
+    at_risk.update(("times", r.time_partition, r.time_offset) for r in pairs.itertuples())
+    for key, row in report.items():
+        assert row["pairs_at_risk"] == at_risk.get(key, 0)
+        assert row["behind_ms"] > delivery.ONE_DAY_MS
