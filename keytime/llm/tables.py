@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from keytime.session import work_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# A word is a run of a-z, 0-9 and anything outside ASCII, after A-Z are lower-cased.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of letters A-Z and a-z, digits and anything outside ASCII.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
@@ -35,3 +35,15 @@ def text_of(column: str = "text") -> Column:
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only, so that every other code point keeps its place and length."""
     return F.translate(text, UPPER, LOWER)
+
+
+ROW_KEY = ["_key", "_key2"]
+
+
+def with_row_key(df: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """Add a key of 96 bits made from id and text, to join results back to the rows.
+
+    It is the same whenever a lost task is run again, takes nulls, and only
+    rows with equal id and text, which get equal results, share it.
+    """
+    return df.withColumn(ROW_KEY[0], F.xxhash64(id_column, text)).withColumn(ROW_KEY[1], F.hash(text, id_column))
