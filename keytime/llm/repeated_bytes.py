@@ -36,7 +36,7 @@ from keytime.llm.tables import ROW_KEY, read, with_row_key, written
 
 LENGTH = 200
 GRAM = 16
-CROWDED = 500  # segments around one anchor from which on digests are counted
+CROWDED = 5000  # segments around one anchor from which on digests are counted
 GROUP_SEGMENTS = 2000  # about half a megabyte in each suffix array
 BROADCAST_ROWS = 1_000_000
 
