@@ -11,8 +11,8 @@ classes.
 
 Texts with the same words in the same order count as one text, so groups of
 copies cost as little as one document. In a large bucket the texts are not
-paired with each other: one after another is compared with all others of the
-bucket, and texts already in one class need no comparison.
+paired with each other: one is compared with all others, and what is then not
+in one class is split by further bands, on which near texts agree as well.
 
 Texts without words are near only to equal texts; null counts as empty.
 """
@@ -33,7 +33,8 @@ from keytime.llm.tables import ROW_KEY, read, with_row_key, written
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 4  # a pair at the limit misses all bands once in 38,000 times
-PAIRED = 32  # buckets up to this size are paired in one step
+PAIRED = 16  # buckets up to this size are paired in one step
+PARTNERS = 4  # further bands by which a larger one is split
 BROADCAST_ROWS = 1_000_000  # of 16 bytes each
 BLOCK = 2**21  # bytes of text hashed at once
 
@@ -186,30 +187,34 @@ def classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sketches of all rows, and for each node linked with another the smallest node of its class."""
     rows = written(sketches(docs), "sketches")
     nodes = rows.where("bands is not null").groupBy("node").agg(F.min(F.struct(*ROW_KEY)).alias("row"), F.min("bands").alias("bands"))
-    buckets = nodes.select("node", "row", F.explode("bands").alias("band"))
+    buckets = nodes.select("node", "row", F.posexplode("bands").alias("place", "band"))
     shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     buckets = written(buckets.join(shared, "band"), "buckets")
-    wanted = buckets.select("node", "row.*").distinct()
-    sets = written(shingle_sets(docs, wanted).dropDuplicates(["node"]), "shingles")
-    links, found = None, None
-    buckets = buckets.select("band", "node", F.col("node").alias("class"))
+    sets = written(shingle_sets(docs, buckets.select("node", "row.*").distinct()).dropDuplicates(["node"]), "shingles")
+    buckets = buckets.select("band", "place", "node", F.col("node").alias("class"))
+    links, found, step, paired = None, None, 1, PAIRED
     while True:
         # Only buckets that still hold more than one class have anything to compare.
-        size = buckets.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("hub"), F.min("class").alias("low"), F.max("class").alias("high"))
-        open_buckets = buckets.join(size.where("low != high"), "band").drop("low", "high")
-        small = open_buckets.where(F.col("n") <= PAIRED).groupBy("band").agg(F.collect_list(F.struct("node", "class")).alias("all"))
-        small = small.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y")).where("x.node < y.node and x.class != y.class")
-        large = open_buckets.where(F.col("n") > PAIRED)
-        hubs = large.where("node = hub").select("band", F.col("class").alias("hub_class"))
-        star = large.join(hubs, "band").where("class != hub_class and node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-        pairs = small.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).union(star).distinct()
-        new = written(near_pairs(pairs, sets), "near")
+        size = buckets.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct("node", "class")).alias("hub"), F.min("class").alias("low"), F.max("class").alias("high"))
+        still = written(buckets.join(size.where("low != high").drop("low", "high"), "band"), "open-buckets")
+        small = still.where(F.col("n") <= paired).groupBy("band").agg(F.collect_list(F.struct("node", "class")).alias("all"))
+        small = small.select(F.explode("all").alias("x"), "all").select("x", F.explode(F.filter("all", lambda y: (F.col("x.node") < y["node"]) & (F.col("x.class") != y["class"]))).alias("y"))
+        star = still.where((F.col("n") > paired) & (F.col("class") != F.col("hub.class")))
+        pairs = small.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).union(star.select(F.col("hub.node").alias("a"), F.col("node").alias("b")))
+        new = written(near_pairs(pairs.distinct(), sets), "near")
         links = new if links is None else links.union(new)
         if found is None or not new.isEmpty():
             found = components(links)
-        rest = large.where("node != hub").select("band", "node")
-        buckets = written(rest.join(found, "node", "left").select("band", "node", F.coalesce("class", "node").alias("class")), "buckets")
-        if buckets.isEmpty():
+        large = still.where(F.col("n") > paired).select("band", "place", "node").join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
+        several = large.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("band")
+        # Near texts agree on many bands: split what is left by each of some further bands, later by one more each time.
+        partners = PARTNERS if step == 1 else 1
+        paired *= 1 if step == 1 else 4  # few texts are left by then
+        further = F.explode(F.array(*(F.get("bands", (F.col("place") + step + i) % BANDS) for i in range(partners))))
+        buckets = large.join(several, "band").join(nodes.select("node", "bands"), "node").select("band", "place", "node", "class", further.alias("next"))
+        buckets = written(buckets.select(F.xxhash64("band", "next").alias("band"), "place", "node", "class"), "buckets")
+        step += partners
+        if step >= BANDS or buckets.isEmpty():
             return rows, found
 
 
