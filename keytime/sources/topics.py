@@ -27,20 +27,7 @@ def table_path(tables_dir: str, table: str) -> str:
 
 def read_topic_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """Read one topic table with the envelope schema, from its earliest record."""
-    return spread(spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, table)))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan that arrives in fewer splits than there are cores one task per core.
-
-    Decoding is CPU-bound and runs per record, so a table stored as a single
-    row group would otherwise be decoded by one task. Large inputs already
-    come in many splits and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, table))
 
 
 def read_topics(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] = (TITLE_RECORDS, TIME_RECORDS)) -> DataFrame:
@@ -55,13 +42,15 @@ def read_topics(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] =
 def stream_topic_table(spark: SparkSession, tables_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one topic table as a stream with the declared envelope schema.
 
-    The folder is the landing zone of the topic; only files of that table are
-    picked up. A stream started without a checkpoint begins at the earliest file.
+    The table may be one file or a folder of part files. The pattern in the
+    path makes both readable: a stream takes a plain path for a folder, and a
+    name filter would apply to the part files. A stream started without a
+    checkpoint begins at the earliest file.
     """
-    reader = spark.readStream.schema(ENVELOPE).option("pathGlobFilter", f"{table}.parquet")
+    reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{table_path(tables_dir, table)[:-1]}[t]")
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
