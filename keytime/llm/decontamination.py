@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytime.llm.tables import ROW_KEY, WORD, ascii_lower, read, text_of, with_row_key
+from keytime.llm.tables import ROW_KEY, WORD, ascii_lower, read, text_of, with_row_key, written
 
 WINDOW = 10
 
@@ -33,17 +33,23 @@ def runs(df: DataFrame, items: str, n: int, make, out: str) -> DataFrame:
     return df.withColumn(out, F.transform(at, make))
 
 
-def fingerprints(df: DataFrame, text: str, window: int, out: str) -> DataFrame:
-    """Add the distinct fingerprints of ``text`` that any shared ``window`` words must share.
+def fingerprints(df: DataFrame, text: str, windows: list[int]) -> DataFrame:
+    """Replace ``text`` by ``n_words`` and, for each window length, the fingerprints that any shared window must share.
 
-    Lower-cases all letters, which can only add hits; both sigmas count as one,
-    since the final form depends on the letters around a word.
+    They are in the columns ``_prints_<length>``. Lower-cases all letters, which
+    can only add hits; both sigmas count as one, since the final form depends on
+    the letters around a word. Neither changes where words begin and end.
     """
-    k = (window + 1) // 2
-    df = df.withColumn("_words", F.transform(words(F.replace(F.lower(text_of(text)), F.lit("ς"), F.lit("σ"))), lambda w: F.xxhash64(w)))
-    df = runs(df, "_words", k, lambda i: F.xxhash64(*(F.get("_words", i + j) for j in range(k))), "_grams")
-    df = runs(df, "_grams", window - k + 1, lambda i: F.array_min(F.slice("_grams", i + 1, window - k + 1)), out)
-    return df.withColumn(out, F.array_distinct(out)).drop("_words", "_grams")
+    df = df.withColumn("_words", F.transform(words(F.replace(F.lower(text_of(text)), F.lit("ς"), F.lit("σ"))), lambda w: F.xxhash64(w))).drop(text)
+    df = df.withColumn("n_words", F.size("_words").cast("long"))
+    for window in windows:
+        k = (window + 1) // 2
+        span = window - k + 1
+        out = f"_prints_{window}"
+        df = runs(df, "_words", k, lambda i: F.xxhash64(*(F.get("_words", i + j) for j in range(k))), "_grams")
+        df = runs(df, "_grams", span, lambda i: F.least(*(F.get("_grams", i + j) for j in range(span))) if span > 1 else F.get("_grams", i), out)
+        df = df.withColumn(out, F.array_distinct(out)).drop("_grams")
+    return df.drop("_words")
 
 
 def spans(df: DataFrame, text: str, window: int) -> DataFrame:
@@ -53,48 +59,59 @@ def spans(df: DataFrame, text: str, window: int) -> DataFrame:
     return df.drop("_words").select("*", F.inline_outer("_spans")).drop("_spans")
 
 
-def hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def with_length(benchmark: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The items that have words, with the length of their windows, and all lengths that occur (ten at most)."""
+    benchmark = benchmark.withColumn("_length", F.least(F.lit(WINDOW), F.regexp_count(text_of(), F.lit(WORD)))).where("_length > 0")
+    return benchmark, sorted(r[0] for r in benchmark.select("_length").distinct().collect())
+
+
+def hits(docs: DataFrame, marked: DataFrame, benchmark: DataFrame, lengths: list[int]) -> DataFrame:
     """Every place where a window of the benchmark stands in a document.
 
     Returns the row key of the document, ``start`` and ``length`` in words, and
     ``items``, the ids of all items with this window. ``docs`` has the row key
-    and ``text``; ``benchmark`` has ``item_id`` and ``text``.
+    and ``text``, ``marked`` the row key and the fingerprints of the same
+    documents; ``benchmark`` and ``lengths`` are those of :func:`with_length`.
     """
-    benchmark = benchmark.withColumn("_length", F.least(F.lit(WINDOW), F.regexp_count(text_of(), F.lit(WORD)))).where("_length > 0")
-    found = None
-    for (length,) in sorted(benchmark.select("_length").distinct().collect()):  # ten at most
+    found = docs.limit(0).select(*ROW_KEY, F.lit(0).alias("start"), F.lit(0).alias("length"), F.array(F.lit("")).alias("items"))
+    for length in lengths:
         own = benchmark.where(F.col("_length") == length).drop("_length")
-        marks = fingerprints(own, "text", length, "_prints").select(F.explode_outer("_prints").alias("_print")).distinct()
-        near = (
-            fingerprints(docs, "text", length, "_prints").select(*ROW_KEY, F.explode_outer("_prints").alias("_print"))
-            .join(marks, "_print", "left_semi").select(*ROW_KEY).distinct()
-        )
+        prints = F.explode_outer(f"_prints_{length}").alias("_print")
+        marks = fingerprints(own, "text", [length]).select(prints).distinct()
+        near = marked.select(*ROW_KEY, prints).join(marks, "_print", "left_semi").select(*ROW_KEY).distinct()
         windows = spans(own, "text", length).groupBy("span").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
         these = (
             spans(docs.join(near, ROW_KEY, "left_semi"), "text", length).join(windows, "span")
             .select(*ROW_KEY, "start", F.lit(length).alias("length"), "items")
         )
-        found = these if found is None else found.union(these)
-    return found if found is not None else docs.limit(0).select(*ROW_KEY, F.lit(0).alias("start"), F.lit(0).alias("length"), F.array(F.lit("")).alias("items"))
+        found = these if length == lengths[0] else found.union(these)
+    return found
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Replace the text by ``n_words``, ``n_hit`` (words inside any window that occurs) and ``items`` (sorted ids, as text)."""
+    """Replace the text by ``n_words``, ``n_hit`` (words inside any window that occurs) and ``items`` (sorted ids, as text).
+
+    The fingerprints are written once, so that the words of most documents are taken apart a single time.
+    """
     keyed = with_row_key(docs.drop("n_words", "n_hit", "items"))
+    benchmark, lengths = with_length(benchmark)
+    marked = written(fingerprints(keyed, "text", lengths), "fingerprints")
     covered = F.flatten(F.transform("at", lambda a: F.sequence(a["start"], a["start"] + a["length"] - 1)))
     found = (
-        hits(keyed.select(*ROW_KEY, "text"), benchmark).groupBy(*ROW_KEY)
+        hits(keyed.select(*ROW_KEY, "text"), marked, benchmark, lengths).groupBy(*ROW_KEY)
         .agg(F.collect_set(F.struct("start", "length")).alias("at"), F.flatten(F.collect_set("items")).alias("items"))
         .select(*ROW_KEY, F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), F.array_sort(F.array_distinct("items")).alias("items"))
     )
-    rows = keyed.withColumn("n_words", F.regexp_count(text_of(), F.lit(WORD)).cast("long")).drop("text")
+    rows = marked.drop(*(f"_prints_{n}" for n in lengths))
     return rows.join(found, ROW_KEY, "left").drop(*ROW_KEY).fillna(0, ["n_hit"])
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no window of the benchmark stands, with their columns as they are."""
     keyed = with_row_key(docs)
-    leaks = hits(keyed.select(*ROW_KEY, "text"), benchmark).select(*ROW_KEY).distinct()
+    texts = keyed.select(*ROW_KEY, "text")
+    benchmark, lengths = with_length(benchmark)
+    leaks = hits(texts, fingerprints(texts, "text", lengths), benchmark, lengths).select(*ROW_KEY).distinct()
     return keyed.join(leaks, ROW_KEY, "left_anti").drop(*ROW_KEY)
 
 

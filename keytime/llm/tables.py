@@ -9,7 +9,8 @@ from keytime.session import work_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # A word is a run of letters A-Z and a-z, digits and anything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# These two classes match several times faster than a list of ranges.
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
