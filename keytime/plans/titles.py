@@ -34,30 +34,45 @@ def latest_per_id(titles: DataFrame) -> DataFrame:
     )
 
 
-def upsert_snapshot(spark: SparkSession, current_folder: str | None, changes: DataFrame, target_folder: str) -> DataFrame:
-    """Merge new per-id snapshots into the current-state table and write the result.
-
-    A row in ``changes`` replaces the stored row of its id when it is later
-    in announcement order; counts add up. The merged table is written to
-    ``target_folder`` as a new version, so readers of the old one are never
-    disturbed.
+def upsert_snapshot(spark: SparkSession, current_folder: str | None, new: DataFrame, target_folder: str) -> DataFrame:
+    """Merge announcements into the current-state table and write the result.
+
+    The latest announcement of an id replaces its stored row; counts add up.
+    ``merged_to`` holds the highest offset merged for each id and partition.
+    Partitions are read in offset order, so an announcement up to that offset
+    is in the table already: merging a batch again changes nothing. The merged
+    table is written to ``target_folder`` as a new version, so readers of the
+    old one are never disturbed.
     """
-    merged = changes
+    order = F.struct(*ORDER, "name", "role", "is_manager").alias("last")
+    position = F.struct("topic_partition", "record_offset")
+    rows = new.select("id", order, position.alias("position"), F.lit(1).cast("bigint").alias("announcements"))
     if current_folder is not None:
-        merged = spark.read.parquet(current_folder).unionByName(changes)
-    by_id = merged.groupBy("id").agg(
-        F.max(F.struct("ts", "topic_partition", "record_offset", "name", "role", "is_manager")).alias("last"),
-        F.sum("announcements").alias("announcements"),
+        current = spark.read.parquet(current_folder)
+        fresh = F.coalesce(F.col("position.record_offset") > F.try_element_at("merged_to", F.col("position.topic_partition")), F.lit(True))
+        rows = rows.join(current.select("id", "merged_to"), "id", "left").where(fresh).drop("merged_to")
+        merged = F.transform(F.map_entries("merged_to"), lambda e: F.struct(e["key"].alias("topic_partition"), e["value"].alias("record_offset")))
+        # The count goes with the first position alone.
+        stored = current.select("id", order, "announcements", F.posexplode(merged).alias("at", "position"))
+        rows = rows.unionByName(stored.withColumn("announcements", F.when(F.col("at") == 0, F.col("announcements")).otherwise(0)).drop("at"))
+    per_partition = rows.groupBy("id", "position.topic_partition").agg(
+        F.max("last").alias("last"), F.max("position.record_offset").alias("merged_to"), F.sum("announcements").alias("announcements"))
+    by_id = per_partition.groupBy("id").agg(
+        F.max("last").alias("last"), F.sum("announcements").alias("announcements"),
+        F.map_from_entries(F.collect_list(F.struct("topic_partition", "merged_to"))).alias("merged_to"),
     ).select("id", "last.name", "last.role", "last.is_manager", "last.ts", "last.topic_partition", "last.record_offset",
-             F.col("announcements").cast("bigint").alias("announcements"))
-    by_id.write.mode("overwrite").parquet(target_folder)
+             "announcements", "merged_to")
+    by_id.write.parquet(target_folder)
     return spark.read.parquet(target_folder)
 
 
-def title_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current title of every position id: the latest announcement wins."""
+def title_snapshot(spark: SparkSession, tables_dir: str, current_folder: str | None = None) -> DataFrame:
+    """Current title of every position id: the latest announcement wins.
+
+    Merges into the state table in ``current_folder``, if given, and writes the next version of it.
+    """
     folder = work_dir(spark, "title_snapshot")
-    return upsert_snapshot(spark, None, latest_per_id(announcements(spark, tables_dir)), f"{folder}/v1")
+    return upsert_snapshot(spark, current_folder, announcements(spark, tables_dir), f"{folder}/state").drop("merged_to")
 
 
 def title_role_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,6 +166,29 @@ def _last_title(merged: DataFrame) -> DataFrame:
     return c.withColumn("as_of", F.coalesce("_in", "_carry")).drop("_in", "_carry", "_hour")
 
 
+def hours_per_title_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work-time reports and their total hours while each version of a title was valid.
+
+    A report counts for the last version that began at or before it, so never
+    twice; a version that ended as it began has none. Every version has a row.
+    """
+    versions = title_history_intervals(spark, tables_dir)
+    starts = versions.select(
+        "id", F.col("valid_from").alias("ts"), F.lit(0).alias("kind"), F.lit(0).alias("topic_partition"),
+        F.col("version").cast("bigint").alias("record_offset"), F.struct("version").alias("title"),
+        F.lit(None).cast("bigint").alias("hours"))
+    times = feeds.times(spark, tables_dir).where(F.col("title_id").isNotNull()).select(
+        F.col("title_id").alias("id"), "ts", F.lit(1).alias("kind"), "topic_partition", "record_offset",
+        F.lit(None).cast(starts.schema["title"].dataType).alias("title"), "hours")
+    reported = _last_title(starts.unionByName(times)).where((F.col("kind") == 1) & F.col("as_of").isNotNull())
+    totals = reported.groupBy("id", F.col("as_of.version").alias("version")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.col("hours").cast("decimal(20,0)")).alias("hours"))
+    return versions.join(totals, ["id", "version"], "left").select(
+        "id", "version", "name", "role", "is_manager", "valid_from", "valid_to",
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce("hours", F.lit(0)).cast("decimal(38,0)").alias("hours"))
+
+
 def hours_by_role_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily reported hours per role, each report counted under the title its id had at that moment.
 
