@@ -3,8 +3,8 @@
 The distinct words of an Arrow batch are laid out as one array of symbols. An
 index maps every mergeable pair to all its places in that array; the active
 ranks are applied in ascending order, each to all its places at once, and only
-the pairs next to a merge enter the index anew. A word that occurs a million
-times is merged once per batch.
+the pairs next to a merge enter the index anew. Each worker remembers the
+tokens of the words it has met, so a common word is merged once.
 
 Null and empty texts have no tokens. Rows keep their other columns untouched;
 repeated rows are encoded alike.
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from keytime.llm.tables import read
 
 WORD_END = "</w>"
+REMEMBERED = 500_000  # words whose tokens a worker keeps at most; then it starts anew
 
 
 def byte_symbols() -> list[str]:
@@ -59,6 +61,8 @@ class PairIndexEncoder:
         keys = self.left * self.span + self.right
         self.rank_of_key = np.argsort(keys, kind="stable")
         self.keys = keys[self.rank_of_key]
+        self.own = {token: np.int32(i).tobytes() for token, i in self.special.items()}
+        self.known = dict(self.own)
 
     def split(self, text: str) -> list[str]:
         """The pieces that are encoded one by one; special tokens come out whole."""
@@ -142,17 +146,23 @@ class PairIndexEncoder:
             per_piece.append(np.fromiter((numbers.setdefault(p, len(numbers)) for p in pieces), np.int32, len(pieces)))
         if not numbers:
             return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
-        ids, count = self.encode_words(list(numbers))
+        new = [p for p in numbers if p not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known = dict(self.own)
+            new = [p for p in numbers if p not in self.known]
+        if new:
+            ids, count = self.encode_words(new)
+            data, ends = ids.astype(np.int32).tobytes(), (4 * np.cumsum(count)).tolist()
+            self.known.update((p, data[a:b]) for p, a, b in zip(new, [0, *ends], ends, strict=False))
+        tokens = [self.known[p] for p in numbers]
+        ids, count = np.frombuffer(b"".join(tokens), np.int32), np.array([len(t) // 4 for t in tokens])
         start = np.cumsum(count) - count
-        for token, i in self.special.items():
-            if token in numbers:
-                ids[start[numbers[token]]], count[numbers[token]] = i, 1
         piece = np.concatenate(per_piece)
         n = count[piece]
         end = np.cumsum(n)
         out = ids[np.repeat(start[piece] - (end - n), n) + np.arange(end[-1])]
         bounds = np.concatenate([[0], end])[np.concatenate([[0], np.cumsum(per_text)])]
-        return out.astype(np.int32), np.diff(bounds)
+        return out, np.diff(bounds)
 
 
 def vocabulary(path: str | None = None) -> dict:
@@ -164,13 +174,13 @@ def vocabulary(path: str | None = None) -> dict:
 def encode(df: DataFrame, model: dict, text: str = "text", out: str = "token_ids") -> DataFrame:
     """Add the array of token ids of ``text``; a column already named ``out`` is replaced.
 
-    The vocabulary (a few MB, whatever the corpus) is broadcast.
+    The encoder (a few MB, whatever the corpus) is broadcast.
     """
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    shared = df.sparkSession.sparkContext.broadcast(PairIndexEncoder(model))
     df = df.drop(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PairIndexEncoder(shared.value)
+        encoder = shared.value
         for batch in batches:
             ids, n = encoder.encode([t or "" for t in batch.column(text).to_pylist()])
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n)]), pa.int32()), pa.array(ids))
@@ -180,15 +190,19 @@ def encode(df: DataFrame, model: dict, text: str = "text", out: str = "token_ids
 
 
 def decode(df: DataFrame, model: dict, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
-    """Add the text of the token ids: their vocabulary entries joined by a space."""
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    """Add the text of the token ids: their vocabulary entries joined by a space; null ids give an empty text."""
+    tokens = PairIndexEncoder(model).tokens
+    shared = df.sparkSession.sparkContext.broadcast([tokens.get(i) for i in range(max(tokens) + 1)])
     df = df.drop(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = PairIndexEncoder(shared.value).tokens
+        tokens = pa.array(shared.value, pa.string())
         for batch in batches:
-            texts = [" ".join(map(tokens.__getitem__, x or ())) for x in batch.column(ids).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, out])
+            lists = batch.column(ids)
+            sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+            ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+            texts = pc.binary_join(pa.ListArray.from_arrays(ends, tokens.take(lists.flatten())), " ")
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, out])
 
     return df.mapInArrow(run, StructType([*df.schema.fields]).add(out, StringType()))
 
