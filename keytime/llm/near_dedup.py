@@ -183,6 +183,11 @@ def near_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.mapInArrow(run, "a binary, b binary")
 
 
+def with_class(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Add to the rows of nodes the class of each, itself where it has no link."""
+    return rows.join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
+
+
 def classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sketches of all rows, and for each node linked with another the smallest node of its class."""
     rows = written(sketches(docs), "sketches")
@@ -191,21 +196,26 @@ def classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     buckets = written(buckets.join(shared, "band"), "buckets")
     sets = written(shingle_sets(docs, buckets.select("node", "row.*").distinct()).dropDuplicates(["node"]), "shingles")
-    buckets = buckets.select("band", "place", "node", F.col("node").alias("class"))
-    links, found, step, paired = None, None, 1, PAIRED
+    # One comparison for each text of a bucket finds most classes; only what they leave apart is paired.
+    hubs = buckets.groupBy("band").agg(F.min("node").alias("a"))
+    star = buckets.join(hubs, "band").where("node != a").select("a", F.col("node").alias("b"))
+    links = written(near_pairs(star.distinct(), sets), "near")
+    found, step, paired = components(links), 1, PAIRED
+    buckets = with_class(buckets.select("band", "place", "node"), found)
     while True:
         # Only buckets that still hold more than one class have anything to compare.
-        size = buckets.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct("node", "class")).alias("hub"), F.min("class").alias("low"), F.max("class").alias("high"))
+        hub = F.min(F.struct(F.xxhash64("node", F.lit(step)), "node", "class")).alias("hub")  # another text each time
+        size = buckets.groupBy("band").agg(F.count("*").alias("n"), hub, F.min("class").alias("low"), F.max("class").alias("high"))
         still = written(buckets.join(size.where("low != high").drop("low", "high"), "band"), "open-buckets")
         small = still.where(F.col("n") <= paired).groupBy("band").agg(F.collect_list(F.struct("node", "class")).alias("all"))
         small = small.select(F.explode("all").alias("x"), "all").select("x", F.explode(F.filter("all", lambda y: (F.col("x.node") < y["node"]) & (F.col("x.class") != y["class"]))).alias("y"))
         star = still.where((F.col("n") > paired) & (F.col("class") != F.col("hub.class")))
         pairs = small.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).union(star.select(F.col("hub.node").alias("a"), F.col("node").alias("b")))
         new = written(near_pairs(pairs.distinct(), sets), "near")
-        links = new if links is None else links.union(new)
-        if found is None or not new.isEmpty():
+        if not new.isEmpty():
+            links = links.union(new)
             found = components(links)
-        large = still.where(F.col("n") > paired).select("band", "place", "node").join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
+        large = with_class(still.where(F.col("n") > paired).select("band", "place", "node"), found)
         several = large.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("band")
         # Near texts agree on many bands: split what is left by each of some further bands, later by one more each time.
         partners = PARTNERS if step == 1 else 1
@@ -225,7 +235,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     doc_id comes after all others.
     """
     rows, found = classes(docs)
-    rows = rows.drop("bands").join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    rows = with_class(rows.drop("bands"), found)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", *ROW_KEY)
     first = rows.groupBy("class").agg(F.min(order).alias("first"), F.count("*").alias("class_size"))
     return rows.join(first, "class").select(
