@@ -12,13 +12,15 @@ classes.
 Texts with the same words in the same order count as one text, so groups of
 copies cost as little as one document. In a large bucket the texts are not
 paired with each other: one is compared with all others, and what is then not
-in one class is split by further bands, on which near texts agree as well.
+in one class is compared where it shares one of its rarest shingles. Two near
+texts always do, so no link within a bucket is lost.
 
 Texts without words are near only to equal texts; null counts as empty.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +35,9 @@ from keytime.llm.tables import ROW_KEY, read, with_row_key, written
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 4  # a pair at the limit misses all bands once in 38,000 times
-PAIRED = 16  # buckets up to this size are paired in one step
-PARTNERS = 4  # further bands by which a larger one is split
+PAIRED = 16  # buckets up to this size are paired at once
+CELL = 1000  # texts with a common shingle that meet in one part of the join
+COUNTERS = 2**20  # for how often shingles occur; sharing one costs time, not links
 BROADCAST_ROWS = 1_000_000  # of 16 bytes each
 BLOCK = 2**21  # bytes of text hashed at once
 
@@ -183,6 +186,72 @@ def near_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.mapInArrow(run, "a binary, b binary")
 
 
+def rarest_shingles(texts: DataFrame) -> DataFrame:
+    """The rarest shingles of each text (node, class, shingles), so many that two near texts have one in common.
+
+    All texts order their shingles alike, from rare to frequent. ``rest`` is the
+    number of shingles from this one on, ``size`` that of all; ``typical`` says how
+    frequent a text's shingles are on average.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for s in batch.column("shingles"):
+                np.add.at(total, np.unique(np.frombuffer(s.as_buffer(), np.uint32)) % COUNTERS, 1)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int32()), pa.array(total[slots], pa.int64())], names=["slot", "n"])
+
+    counts = texts.select("shingles").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(COUNTERS, np.int64)
+    often[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 100):
+                part = batch.slice(start, 100)
+                rows, found, rest, size, typical = [], [], [], [], []
+                for i, s in enumerate(part.column("shingles")):
+                    s = np.unique(np.frombuffer(s.as_buffer(), np.uint32))
+                    n = often[s % COUNTERS]
+                    first = np.lexsort((s, n))[:len(s) - math.ceil(SIMILARITY * len(s) - 1e-6) + 1]
+                    shared = np.flatnonzero(n[first] > 1)
+                    rows.append(np.full(len(shared), i))
+                    found.append(s[first[shared]].astype(np.int64))
+                    rest.append(len(s) - shared)
+                    size.append(np.full(len(shared), len(s)))
+                    typical.append(np.full(len(shared), int(1000 * n.mean())))
+                own = part.select(["node", "class"]).take(pa.array(np.concatenate(rows), pa.int64()))
+                yield pa.RecordBatch.from_arrays([*own.columns, *(pa.array(np.concatenate(x), pa.int64()) for x in (found, rest, size, typical))],
+                    names=["node", "class", "shingle", "rest", "size", "typical"])
+
+    return texts.select("node", "class", "shingles").mapInArrow(pick, "node binary, class binary, shingle long, rest long, size long, typical long")
+
+
+def pairs_with_typical(rare: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the most typical text of each rare shingle and those of other classes."""
+    hubs = rare.groupBy("shingle").agg(F.max(F.struct("typical", "node", "class")).alias("hub"))
+    return rare.join(hubs, "shingle").where(F.col("class") != F.col("hub.class")).select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
+
+
+def pairs_by_shingle(rare: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different classes with a common rare shingle, without those that cannot be near.
+
+    Of each shingle's texts those outside its largest class are compared with
+    all; many texts are dealt over a grid of parts.
+    """
+    main = rare.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("all"))
+    rows = rare.join(main.where(F.col("all") > F.col("main.n")), "shingle").withColumn("in_main", F.col("class") == F.col("main.class"))
+    down, across = F.ceil((F.col("all") - F.col("main.n")) / CELL), F.ceil(F.col("all") / CELL)
+    own = lambda parts: F.pmod(F.xxhash64("node"), parts)
+    every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+    a = rows.where("not in_main").select("shingle", own(down).alias("i"), every(across).alias("j"), *(F.col(c).alias(f"a_{c}") for c in ("node", "class", "rest", "size")))
+    b = rows.select("shingle", every(down).alias("i"), own(across).alias("j"), "in_main", *(F.col(c).alias(f"b_{c}") for c in ("node", "class", "rest", "size")))
+    common = SIMILARITY / (1 + SIMILARITY) * (F.col("a_size") + F.col("b_size")) - 1e-6  # shingles that near texts share at least
+    near = (F.col("a_class") != F.col("b_class")) & (F.col("in_main") | (F.col("a_node") < F.col("b_node"))) & (F.least("a_rest", "b_rest") >= common)
+    return a.join(b, ["shingle", "i", "j"]).where(near).select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"))
+
+
 def with_class(rows: DataFrame, found: DataFrame) -> DataFrame:
     """Add to the rows of nodes the class of each, itself where it has no link."""
     return rows.join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
@@ -192,7 +261,7 @@ def classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sketches of all rows, and for each node linked with another the smallest node of its class."""
     rows = written(sketches(docs), "sketches")
     nodes = rows.where("bands is not null").groupBy("node").agg(F.min(F.struct(*ROW_KEY)).alias("row"), F.min("bands").alias("bands"))
-    buckets = nodes.select("node", "row", F.posexplode("bands").alias("place", "band"))
+    buckets = nodes.select("node", "row", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     buckets = written(buckets.join(shared, "band"), "buckets")
     sets = written(shingle_sets(docs, buckets.select("node", "row.*").distinct()).dropDuplicates(["node"]), "shingles")
@@ -200,32 +269,20 @@ def classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     hubs = buckets.groupBy("band").agg(F.min("node").alias("a"))
     star = buckets.join(hubs, "band").where("node != a").select("a", F.col("node").alias("b"))
     links = written(near_pairs(star.distinct(), sets), "near")
-    found, step, paired = components(links), 1, PAIRED
-    buckets = with_class(buckets.select("band", "place", "node"), found)
-    while True:
-        # Only buckets that still hold more than one class have anything to compare.
-        hub = F.min(F.struct(F.xxhash64("node", F.lit(step)), "node", "class")).alias("hub")  # another text each time
-        size = buckets.groupBy("band").agg(F.count("*").alias("n"), hub, F.min("class").alias("low"), F.max("class").alias("high"))
-        still = written(buckets.join(size.where("low != high").drop("low", "high"), "band"), "open-buckets")
-        small = still.where(F.col("n") <= paired).groupBy("band").agg(F.collect_list(F.struct("node", "class")).alias("all"))
-        small = small.select(F.explode("all").alias("x"), "all").select("x", F.explode(F.filter("all", lambda y: (F.col("x.node") < y["node"]) & (F.col("x.class") != y["class"]))).alias("y"))
-        star = still.where((F.col("n") > paired) & (F.col("class") != F.col("hub.class")))
-        pairs = small.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).union(star.select(F.col("hub.node").alias("a"), F.col("node").alias("b")))
-        new = written(near_pairs(pairs.distinct(), sets), "near")
-        if not new.isEmpty():
-            links = links.union(new)
-            found = components(links)
-        large = with_class(still.where(F.col("n") > paired).select("band", "place", "node"), found)
-        several = large.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("band")
-        # Near texts agree on many bands: split what is left by each of some further bands, later by one more each time.
-        partners = PARTNERS if step == 1 else 1
-        paired *= 1 if step == 1 else 4  # few texts are left by then
-        further = F.explode(F.array(*(F.get("bands", (F.col("place") + step + i) % BANDS) for i in range(partners))))
-        buckets = large.join(several, "band").join(nodes.select("node", "bands"), "node").select("band", "place", "node", "class", further.alias("next"))
-        buckets = written(buckets.select(F.xxhash64("band", "next").alias("band"), "place", "node", "class"), "buckets")
-        step += partners
-        if step >= BANDS or buckets.isEmpty():
-            return rows, found
+    found = components(links)
+    # Only buckets that still hold more than one class have anything to compare.
+    buckets = with_class(buckets.select("band", "node"), found)
+    size = buckets.groupBy("band").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+    still = written(buckets.join(size.where("low != high").drop("low", "high"), "band"), "open-buckets")
+    small = still.where(F.col("n") <= PAIRED).groupBy("band").agg(F.collect_list(F.struct("node", "class")).alias("all"))
+    small = small.select(F.explode("all").alias("x"), "all").select("x", F.explode(F.filter("all", lambda y: (F.col("x.node") < y["node"]) & (F.col("x.class") != y["class"]))).alias("y"))
+    large = written(still.where(F.col("n") > PAIRED).select("node", "class").distinct().join(sets, "node"), "large-buckets")
+    rare = written(rarest_shingles(large), "rare-shingles")
+    pairs = small.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).union(pairs_with_typical(rare))
+    links = written(links.union(near_pairs(pairs.distinct(), sets)), "near")
+    found = components(links)
+    new = written(near_pairs(pairs_by_shingle(written(with_class(rare.drop("class"), found), "rare-shingles")).distinct(), sets), "near")
+    return rows, found if new.isEmpty() else components(links.union(new))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

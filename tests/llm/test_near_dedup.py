@@ -73,3 +73,19 @@ def test_registers_estimate_weighted_similarity():
 def test_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 201)], "a long, b long")
     assert {r.node: r["class"] for r in components(chain).collect()} == {i: 0 for i in range(101)} | {200: 200, 201: 200}
+
+
+def test_pairs_among_many_texts_of_one_template(spark, corpus):
+    rng = random.Random(5)
+    template, docs = [f"w{i}" for i in range(300)], []
+    for pair in range(100):  # texts of a pair are near each other (0.82), but to no other text (0.71)
+        places = rng.sample(range(2, 58), 8)
+        for own in (places[2:5], places[5:]):
+            w = list(template)
+            for p in places[:2]:
+                w[5 * p] = f"pair{pair}"
+            for p in own:
+                w[5 * p] = f"text{len(docs)}"
+            docs.append((len(docs), " ".join(w)))
+    rows = near_dedup.document_classes(spark, corpus(documents=docs)).collect()
+    assert {r.doc_id: r.class_id for r in rows} == plain(docs)
