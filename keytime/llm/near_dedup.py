@@ -7,7 +7,8 @@ A shingle stops as soon as its next arrival would come after all registers are
 set. Equal registers estimate the probability Jaccard similarity; texts that
 agree on a band of registers are compared by their whole shingle sets, and
 those with a Jaccard similarity of 0.8 or more are linked. Linked texts form
-classes.
+classes. As that similarity does not count repeats, a text with repeated
+shingles also gets the bands it has when each shingle weighs one.
 
 Texts with the same words in the same order count as one text, so groups of
 copies cost as little as one document. In a large bucket the texts are not
@@ -113,6 +114,25 @@ def registers(owner: np.ndarray, hashes: np.ndarray, weight: np.ndarray, texts:
     return winner.reshape(texts, size)
 
 
+def band_hashes(owner: np.ndarray, hashes: np.ndarray, count: np.ndarray, texts: int) -> list[list[int]]:
+    """The distinct bands of each text, with every shingle weighing one and with its count as weight."""
+
+    def bands(owner: np.ndarray, hashes: np.ndarray, weight: np.ndarray, texts: int) -> list[list[int]]:
+        rows = registers(owner, hashes, weight, texts, BANDS * ROWS).reshape(texts, BANDS, ROWS)
+        with np.errstate(over="ignore"):
+            return mix((rows * _odd[20:20 + ROWS]).sum(2) + _odd[40:40 + BANDS]).view(np.int64).tolist()
+
+    some = np.unique(owner)
+    found: list[list[int]] = [[] for _ in range(texts)]
+    for i, own in zip(some.tolist(), bands(np.searchsorted(some, owner), hashes, np.ones(len(owner)), len(some)), strict=True):
+        found[i] = own
+    repeats = np.unique(owner[count > 1])  # without repeats both are the same
+    there = np.isin(owner, repeats)
+    for i, own in zip(repeats.tolist(), bands(np.searchsorted(repeats, owner[there]), hashes[there], count[there], len(repeats)), strict=True):
+        found[i] = list(dict.fromkeys(found[i] + own))
+    return found
+
+
 def blocks(texts: list[str | None]) -> Iterator[list[bytes]]:
     """The encoded texts in blocks of bounded size, each text whole."""
     block, size = [], 0
@@ -134,11 +154,7 @@ def sketches(docs: DataFrame) -> DataFrame:
             addresses, bands = [], []
             for texts in blocks(batch.column("text").to_pylist()):
                 owner, hashes, count, address = shingles(texts)
-                rows = registers(owner, hashes, count, len(texts), BANDS * ROWS).reshape(len(texts), BANDS, ROWS) if len(owner) else np.zeros((len(texts), BANDS, ROWS), np.uint64)
-                with np.errstate(over="ignore"):
-                    band = mix((rows * _odd[20:20 + ROWS]).sum(2) + _odd[40:40 + BANDS]).view(np.int64)
-                some = np.isin(np.arange(len(texts)), owner)
-                bands += [b if s else None for b, s in zip(band.tolist(), some.tolist(), strict=True)]
+                bands += [b or None for b in band_hashes(owner, hashes, count, len(texts))]
                 addresses += address
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in (*ROW_KEY, "doc_id")), pa.array(addresses, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],

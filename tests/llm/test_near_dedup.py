@@ -89,3 +89,13 @@ def test_pairs_among_many_texts_of_one_template(spark, corpus):
             docs.append((len(docs), " ".join(w)))
     rows = near_dedup.document_classes(spark, corpus(documents=docs)).collect()
     assert {r.doc_id: r.class_id for r in rows} == plain(docs)
+
+
+def test_equal_sets_with_other_counts_meet():
+    single = " ".join(f"w{i}" for i in range(200))
+    for n in range(30):
+        passage = " ".join(f"p{n}x{i}" for i in range(10)) + " "
+        texts = [(passage * k + single).encode() for k in (2, 40)]
+        a, b = near_dedup.band_hashes(*near_dedup.shingles(texts)[:3], 2)
+        assert set(a) & set(b)
+    assert near_dedup.band_hashes(*near_dedup.shingles([b"", b"!"])[:3], 2) == [[], []]
