@@ -83,7 +83,7 @@ FORMS = [
 ]
 PHRASE_SCORE = 0.5
 # Holds for every text in which a phrase or a signature can match.
-GATE = r"(?i)licen[cs]e|cc0|\bcc[\x00-\x2F\x3A-\x60\x7B-\x7F]+by|creative[^a-z0-9]+commons|bsd|mit[^a-z0-9]+no[^a-z0-9]+attribution"
+GATE = r"(?i)licen[cs]e|cc0|(?<![A-Za-z0-9])cc[\x00-\x2F\x3A-\x60\x7B-\x7F]+by|creative[^a-z0-9]+commons|bsd|mit[^a-z0-9]+no[^a-z0-9]+attribution"
 
 
 def signatures() -> list[tuple[int, str, str, str, float]]:

@@ -7,7 +7,7 @@ from keytime.llm import licenses
 TEXTS = [
     None, "", "MIT License", "the mit\nlicense, MIT (License) mit license", "CC BY-NC 4.0. cc-by", "ACC by cc byte", "é cc 🙂 by cc\x7f*by",
     "Licensed under the Apache License, Version 2.0.", "gnu general public license gnu general  public-license version 3", "mit", "cc",
-    "SPDX-License-Identifier: zlib License\nunder the Mozilla Public License, v. 2.0", "x" * 70_000 + " Apache License", "ſmit license ſ",
+    "SPDX-License-Identifier: zlib License\nunder the Mozilla Public License, v. 2.0", "x" * 70_000 + " Apache License", "photo_cc_by_4.png", "_CC BY 4.0_", "ſmit license ſ",
 ]
 
 
