@@ -36,10 +36,12 @@ NAMED = re.compile(r"""(?is)\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "img", "wbr", "br"}
 CONTAINERS = {"body", "div", "section", "td", "center", "main", "article"}
-# Elements, and words in their names, that hold no part of an article.
+# Elements, and classes or ids, that hold no part of an article.
 ASIDE = {"nav", "footer", "aside", "form", "head", "menu", "dialog", "button"}
 ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "footer",
-               "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored", "subscribe"}
+               "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored", "subscribe",
+               "comment-list", "cookie-banner", "cookie-notice", "main-nav", "nav-menu", "related-posts", "share-buttons", "site-footer", "site-nav", "social-share"}
+NEVER_ASIDE = {"html", "body", "main", "article"}  # whatever their names say
 # An element that ends when another of its kind begins.
 ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -80,7 +82,7 @@ class Page:
                     stack.pop()
                 names = " ".join(x for found in NAMED.findall(m[4]) for x in found if x).lower() if "=" in m[4] else ""
                 parent = stack[-1]
-                aside = self.elements[parent][3] or tag in ASIDE or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+                aside = self.elements[parent][3] or tag in ASIDE or tag not in NEVER_ASIDE and not ASIDE_NAMES.isdisjoint(names.split())
                 aside = aside or tag == "header" and not self.inside(parent, {"article", "main"})
                 self.elements.append((parent, tag + (" article" if "articlebody" in names else ""), f"{self.elements[parent][2]}/{tag}.{names}", aside))
                 stack.append(len(self.elements) - 1)

@@ -36,3 +36,8 @@ def test_generated_pages(spark, sf001):
         found = re.search("(?s)<article>(.*)</article>", pages[r.page_id])
         blocks = [" ".join(html.unescape(re.sub("</?b>", "", b)).split()) for b in re.split("</?(?:p|h1|br)>", found[1] if found else "")]
         assert r.text == "\n".join(filter(None, blocks))
+
+
+def test_layout_names_do_not_hide_the_article():
+    page = '<body class="no-sidebar %s"><div id="content" class="has-sidebar"><p>Story</p></div><div class="sidebar">Side</div></body>'
+    assert [html_text.Page(page % c).main_text(set()) for c in ("", "sidebar")] == ["Story"] * 2
