@@ -4,7 +4,8 @@ The distinct words of an Arrow batch are laid out as one array of symbols. An
 index maps every mergeable pair to all its places in that array; the active
 ranks are applied in ascending order, each to all its places at once, and only
 the pairs next to a merge enter the index anew. Each worker remembers the
-tokens of the words it has met, so a common word is merged once.
+tokens of the words it has met, so a common word is merged once. A worker takes
+apart a bounded amount of text at a time, whatever the size of its batches.
 
 Null and empty texts have no tokens. Rows keep their other columns untouched;
 repeated rows are encoded alike.
@@ -26,10 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from keytime.llm.tables import read
+from keytime.llm.tables import SLICE_BYTES, parts, read, slices
 
 WORD_END = "</w>"
-REMEMBERED = 500_000  # words whose tokens a worker keeps at most; then it starts anew
+REMEMBERED_BYTES = 64 * 2**20  # of words and their tokens that a worker keeps at most; then it starts anew
+ENTRY_BYTES = 200  # what a remembered word takes beside its letters and ids
 
 
 def byte_symbols() -> list[str]:
@@ -62,7 +64,11 @@ class PairIndexEncoder:
         self.rank_of_key = np.argsort(keys, kind="stable")
         self.keys = keys[self.rank_of_key]
         self.own = {token: np.int32(i).tobytes() for token, i in self.special.items()}
-        self.known = dict(self.own)
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the remembered words; special tokens stay."""
+        self.known, self.known_bytes = dict(self.own), 0
 
     def split(self, text: str) -> list[str]:
         """The pieces that are encoded one by one; special tokens come out whole."""
@@ -138,6 +144,26 @@ class PairIndexEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the number of tokens of each."""
+        ids, count = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
+        short: list[str] = []
+        for i, text in enumerate(texts):
+            if len(text) <= SLICE_BYTES:
+                short.append(text)
+                continue
+            if short:
+                own, count[i - len(short):i] = self._encode(short)
+                ids.append(own)
+                short = []
+            for part in parts(text):
+                own, n = self._encode([part])
+                ids.append(own)
+                count[i] += n[0]
+        if short:
+            own, count[len(texts) - len(short):] = self._encode(short)
+            ids.append(own)
+        return np.concatenate(ids), count
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         numbers: dict[str, int] = {}
         per_text, per_piece = [], []
         for text in texts:
@@ -146,14 +172,14 @@ class PairIndexEncoder:
             per_piece.append(np.fromiter((numbers.setdefault(p, len(numbers)) for p in pieces), np.int32, len(pieces)))
         if not numbers:
             return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
+        if self.known_bytes > REMEMBERED_BYTES:
+            self.forget()
         new = [p for p in numbers if p not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = dict(self.own)
-            new = [p for p in numbers if p not in self.known]
         if new:
             ids, count = self.encode_words(new)
             data, ends = ids.astype(np.int32).tobytes(), (4 * np.cumsum(count)).tolist()
             self.known.update((p, data[a:b]) for p, a, b in zip(new, [0, *ends], ends, strict=False))
+            self.known_bytes += len(data) + sum(map(len, new)) + ENTRY_BYTES * len(new)
         tokens = [self.known[p] for p in numbers]
         ids, count = np.frombuffer(b"".join(tokens), np.int32), np.array([len(t) // 4 for t in tokens])
         start = np.cumsum(count) - count
@@ -171,46 +197,58 @@ def vocabulary(path: str | None = None) -> dict:
         return json.load(f)
 
 
-def encode(df: DataFrame, model: dict, text: str = "text", out: str = "token_ids") -> DataFrame:
-    """Add the array of token ids of ``text``; a column already named ``out`` is replaced.
+def joined_tokens(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The text of each list of ids: its vocabulary entries joined by a space."""
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(ends, tokens.take(lists.flatten())), " ")
+
+
+def entries(encoder: PairIndexEncoder) -> pa.Array:
+    """The vocabulary by id; null where an id is free."""
+    return pa.array([encoder.tokens.get(i) for i in range(encoder.span)], pa.string())
 
-    The encoder (a few MB, whatever the corpus) is broadcast.
+
+def encode(df: DataFrame, model: dict, text: str = "text", out: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """Add the array of token ids of ``text`` and, if ``decoded`` names a column, the text they decode to.
+
+    Columns that already have these names are replaced. The encoder (a few
+    MB, whatever the corpus) is broadcast. Decoding in the same pass needs no
+    second Python worker beside each task.
     """
     shared = df.sparkSession.sparkContext.broadcast(PairIndexEncoder(model))
-    df = df.drop(out)
+    df = df.drop(out, *([decoded] if decoded else []))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value
-        for batch in batches:
-            ids, n = encoder.encode([t or "" for t in batch.column(text).to_pylist()])
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n)]), pa.int32()), pa.array(ids))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, out])
+        tokens = entries(encoder) if decoded else None
+        for whole in batches:
+            for batch in slices(whole, text):
+                ids, n = encoder.encode([t or "" for t in batch.column(text).to_pylist()])
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n)]), pa.int32()), pa.array(ids))
+                added = {out: lists} | ({decoded: joined_tokens(lists, tokens)} if decoded else {})
+                yield pa.RecordBatch.from_arrays([*batch.columns, *added.values()], names=[*batch.schema.names, *added])
 
-    return df.mapInArrow(run, StructType([*df.schema.fields]).add(out, ArrayType(IntegerType())))
+    schema = StructType([*df.schema.fields]).add(out, ArrayType(IntegerType()))
+    return df.mapInArrow(run, schema.add(decoded, StringType()) if decoded else schema)
 
 
 def decode(df: DataFrame, model: dict, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
     """Add the text of the token ids: their vocabulary entries joined by a space; null ids give an empty text."""
-    tokens = PairIndexEncoder(model).tokens
-    shared = df.sparkSession.sparkContext.broadcast([tokens.get(i) for i in range(max(tokens) + 1)])
+    shared = df.sparkSession.sparkContext.broadcast(entries(PairIndexEncoder(model)).to_pylist())
     df = df.drop(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = pa.array(shared.value, pa.string())
         for batch in batches:
-            lists = batch.column(ids)
-            sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
-            ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-            texts = pc.binary_join(pa.ListArray.from_arrays(ends, tokens.take(lists.flatten())), " ")
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, out])
+            yield pa.RecordBatch.from_arrays([*batch.columns, joined_tokens(batch.column(ids), tokens)], names=[*batch.schema.names, out])
 
     return df.mapInArrow(run, StructType([*df.schema.fields]).add(out, StringType()))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document: number of tokens and digests of ids and decoded text."""
-    model = vocabulary()
-    df = decode(encode(read(spark, tables_dir, "documents", "doc_id", "text"), model).drop("text"), model)
+    df = encode(read(spark, tables_dir, "documents", "doc_id", "text"), vocabulary(), decoded="decoded")
     return df.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

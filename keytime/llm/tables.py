@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,3 +53,27 @@ def with_row_key(df: DataFrame, id_column: str = "doc_id", text: str = "text") -
     rows with equal id and text, which get equal results, share it.
     """
     return df.withColumn(ROW_KEY[0], F.xxhash64(id_column, text)).withColumn(ROW_KEY[1], F.hash(text, id_column))
+
+
+SLICE_BYTES = 1_000_000  # of text that a Python worker takes apart at a time
+
+
+def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with at most ``SLICE_BYTES`` of text each; a longer text stands alone."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(sizes, dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def parts(text: str) -> list[str]:
+    """Cut a long text in front of spaces into parts of about ``SLICE_BYTES`` characters."""
+    out, start = [], 0
+    while len(text) - start > SLICE_BYTES and (end := text.find(" ", start + SLICE_BYTES)) > 0:
+        out.append(text[start:end])
+        start = end
+    return [*out, text[start:]]
