@@ -215,7 +215,7 @@ def pair_counts(alignments: DataFrame) -> DataFrame:
 def frequent_from(counts: DataFrame, limit: int) -> int:
     """The least power of two that at most ``limit`` pairs reach as their number of documents."""
     steps = counts.groupBy(F.floor(F.log2("n")).alias("step")).agg(F.count("*").alias("pairs")).collect()  # 64 rows at most
-    least, total = 64, 0
+    least, total = 62, 0
     for row in sorted(steps, key=lambda r: -r["step"]):
         total += row["pairs"]
         if total > limit:
