@@ -35,14 +35,14 @@ from tokenizers import Tokenizer
 
 from keytime.llm.bpe import byte_symbols
 from keytime.llm.tables import read, slices, written
-from keytime.llm.words import REMEMBERED_BYTES, words
+from keytime.llm.words import WordMemory, words
 
 FREQUENT_PAIRS = 1_000_000  # sent to all tasks at most, 13 bytes each
 PAIR = 2**32  # a pair of ids is first * PAIR + second
 
 
 class ByteLevelTokens:
-    """First side: a byte-level vocabulary file of the tokenizers library, encoding words with their space."""
+    """First side: a byte-level vocabulary file of the tokenizers library; words are encoded with the space before them."""
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
@@ -56,7 +56,7 @@ class ByteLevelTokens:
             self.bytes[i] = bytes(byte[c] for c in token)
 
     def encode(self, own: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(own, add_special_tokens=False)]
+        return [x.ids for x in self.tokenizer.encode_batch_fast([f" {w}" for w in own], add_special_tokens=False)]
 
 
 class PieceTokens:
@@ -70,7 +70,7 @@ class PieceTokens:
         ]
 
     def encode(self, own: list[str]) -> list[list[int]]:
-        found = self.model.encode([w[1:] for w in own], num_threads=1)
+        found = self.model.encode(own, num_threads=1)
         return [ids or [self.model.piece_to_id("▁")] for ids in found]  # a space at the end of a text is a word of its own
 
 
@@ -95,20 +95,19 @@ class Aligner:
     def __init__(self, first: str, second: bytes):
         self.sides = ByteLevelTokens(first), PieceTokens(second)
         self.length = [np.array([len(b) for b in side.bytes]) for side in self.sides]
-        self.known: dict[str, tuple[str, bytes, bytes] | None] = {}
-        self.size = 0
+        self.known = WordMemory(self._learn)
 
-    def learn(self, new: list[str]) -> None:
+    def _learn(self, new: list[str]) -> Iterator[tuple[str, tuple[str, bytes, bytes] | None, int]]:
         """Align words, all laid out in one row of bytes."""
         good, ids = [], ([], [])
         for word, *found in zip(new, *(side.encode(new) for side in self.sides), strict=True):
-            raw = word.encode()
+            raw = f" {word}".encode()
             if all(b"".join([side.bytes[i] for i in own]) == raw for side, own in zip(self.sides, found, strict=True)):
                 good.append(word)
                 ids[0].append(found[0])
                 ids[1].append(found[1])
             else:
-                self.known[word] = None
+                yield word, None, len(word) + 200
         if not good:
             return
         flat = [np.fromiter((i for own in side for i in own), np.int64) for side in ids]
@@ -135,8 +134,8 @@ class Aligner:
         sizes = np.column_stack([per_word, np.diff(groups), np.diff(links)])
         data, at, links = pairs.tobytes(), at.sum(axis=1).tolist(), (8 * links).tolist()
         for i, word in enumerate(good):
-            self.known[word] = entry = ("".join(text[at[i]:at[i + 1]]), data[links[i]:links[i + 1]], sizes[i].tobytes())
-            self.size += len(word) + len(entry[0]) + len(entry[1]) + 400
+            entry = ("".join(text[at[i]:at[i + 1]]), data[links[i]:links[i + 1]], sizes[i].tobytes())
+            yield word, entry, len(word) + len(entry[0]) + len(entry[1]) + 400
 
     def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Numbers (tokens of both sides, groups, links) and groups of each text, then its distinct pairs.
@@ -144,10 +143,7 @@ class Aligner:
         The pairs of all texts come in a row: text, pair, links.
         """
         own = [words(t) if t else [] for t in texts]
-        if self.size > REMEMBERED_BYTES:
-            self.known, self.size = {}, 0
-        if new := [w for w in dict.fromkeys(w for ws in own for w in ws) if w not in self.known]:
-            self.learn(new)
+        self.known.meet(own)
         numbers, groups, pairs = np.zeros((len(texts), 4), np.int64), [], []
         for i, ws in enumerate(own):
             entries = [self.known[w] for w in ws]

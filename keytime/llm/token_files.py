@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from keytime.llm.tables import parts, read, slices, written
-from keytime.llm.words import REMEMBERED_BYTES, words
+from keytime.llm.words import WordMemory, words
 from keytime.session import work_dir
 
 END_ID = 1
@@ -102,26 +102,20 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        self.size = 0
+        self.known = WordMemory(self._learn)
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as 32-bit numbers."""
-        return b"".join(self._encode(words(part)) for part in parts(text))
-
-    def learn(self, new: list[str]) -> None:
+    def _learn(self, new: list[str]) -> Iterator[tuple[str, bytes, int]]:
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = ids = array("I", found.ids).tobytes()
-            self.size += len(ids) + len(word) + 200
+            ids = array("I", found.ids).tobytes()
+            yield word, ids, len(ids) + len(word) + 200
 
-    def _encode(self, own: list[str]) -> bytes:
-        try:
-            return b"".join(map(self.known.__getitem__, own))
-        except KeyError:
-            if self.size > REMEMBERED_BYTES:
-                self.known, self.size = {}, 0
-            self.learn([w for w in set(own) if w not in self.known])
-            return b"".join(map(self.known.__getitem__, own))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as 32-bit numbers."""
+        if len(texts) == 1 and len(own := parts(texts[0])) > 1:
+            return [b"".join(ids for part in own for ids in self.encode([part]))]
+        own = [words(t) for t in texts]
+        self.known.meet(own)
+        return [b"".join(map(self.known.__getitem__, ws)) for ws in own]
 
 
 @lru_cache(maxsize=1)
@@ -147,12 +141,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         path = f"{root}/tokens-{context.partitionId():06d}-{context.taskAttemptId()}.zst"
         for whole in batches:
             for batch in slices(whole):
-                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                texts = [t or "" for t in batch.column("text").to_pylist()]
+                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
                     if writer is None:
                         system.create_dir(root, recursive=True)
                         sink = system.open_output_stream(path, compression=None)
                         writer = FrameWriter(sink)
-                    writer.add(NO_ID if doc_id is None else doc_id, encoder.encode(text or "") + end)
+                    writer.add(NO_ID if doc_id is None else doc_id, ids + end)
         if writer is not None:
             writer.close()
             sink.close()

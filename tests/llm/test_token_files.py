@@ -38,8 +38,8 @@ def test_equals_library(spark, corpus, sf001, documents_of):
 
 
 def test_words_join_to_the_text():
-    for text in ["", "a b", " a  b ", "a\n b \n c", "\x1c x"]:
-        assert "".join(words(text)) == " " + text
+    for text in ["", "a b", " a  b ", "a\n b \n c", "\x1c x", "a\n b c"]:
+        assert " ".join(words(text)) == text
 
 
 def written_files(spark, rows):
