@@ -63,9 +63,22 @@ def _parse_schema(spec: RecordSpec) -> str:
     return f"{fields}, `{_CORRUPT}` STRING"
 
 
-def _convert(value: Column, kind: str) -> tuple[Column, Column, Column]:
+def number_text(text: Column, name: str) -> Column:
+    """The last number of the field ``name`` as the payload spells it; empty if it is not found.
+
+    Only for objects without nested ones: the object ends at the first closing
+    brace outside a string. Variants keep a number's value, not its spelling.
+    """
+    flat = F.regexp_extract(text, r'^[^{]*\{(?:"(?:[^"\\]|\\.)*+"|[^"{}])*+\}', 0)
+    return F.regexp_extract(flat, rf'(?s).*"{name}"{_JSON_SPACE}:{_JSON_SPACE}(-?[0-9][0-9.eE+-]*)', 1)
+
+
+def _convert(value: Column, kind: str, spelt: Column) -> tuple[Column, Column, Column]:
     """Return (converted value, absent, blank text) for one variant field value.
 
+    ``spelt`` is the number as the payload has it; only branches that need it
+    evaluate it, so other payloads are read once.
+
     The value converts when the result is not null, or when it is absent
     (missing or JSON null) or blank text (``""`` or ``"null"``); otherwise it
     is present but cannot be bound to the field type.
@@ -74,10 +87,10 @@ def _convert(value: Column, kind: str) -> tuple[Column, Column, Column]:
       zero; integer text (trimmed) such as ``"123"``; ``""`` and ``"null"``
       give null. Booleans, other text, objects, arrays and numbers beyond 64
       bits do not convert.
-    * string: strings as written; numbers and booleans as their text.
+    * string: strings and numbers as written; booleans as their text.
       Objects and arrays do not convert.
     * boolean: ``true``/``false``; the text ``"true"``/``"false"`` (also
-      capitalised); integers, where 0 is false and any other is true;
+      capitalised); integers of any size, where 0 is false and any other is true;
       ``""`` and ``"null"`` give null.
     """
     vtype = F.schema_of_variant(value)
@@ -98,12 +111,14 @@ def _convert(value: Column, kind: str) -> tuple[Column, Column, Column]:
         )
     elif kind == "string":
         converted = F.when(absent, F.lit(None).cast("string")).when(
-            is_string | is_number | (vtype == F.lit("BOOLEAN")), value.try_cast("string"))
+            is_number, F.coalesce(F.nullif(spelt, F.lit("")), value.try_cast("string"))).when(
+            is_string | (vtype == F.lit("BOOLEAN")), value.try_cast("string"))
     elif kind == "boolean":
         converted = (
             F.when(absent, F.lit(None).cast("boolean"))
             .when(vtype == F.lit("BOOLEAN"), value.try_cast("boolean"))
             .when(is_integral, value.try_cast("bigint") != F.lit(0))
+            .when(is_number & spelt.rlike("^-?[0-9]+$"), F.lit(True))  # beyond 64 bits
             .when(is_string & trimmed.isin("true", "True"), F.lit(True))
             .when(is_string & trimmed.isin("false", "False"), F.lit(False))
         )
@@ -112,9 +127,12 @@ def _convert(value: Column, kind: str) -> tuple[Column, Column, Column]:
     return converted, absent, blank_text
 
 
-def decode(df: DataFrame, spec: RecordSpec, payload: str = "payload") -> DataFrame:
+def decode(df: DataFrame, spec: RecordSpec, payload: str = "payload", ignore_unknown: bool = False) -> DataFrame:
     """Add the decoding outcome of ``payload`` to every row of ``df``.
 
+    With ``ignore_unknown`` fields outside the schema are passed over, whatever
+    their value, instead of being a reason to reject.
+
     Adds ``decode_status`` (``kept``, ``null`` or ``rejected``), ``reason``
     (null unless rejected) and one typed column per field of ``spec`` (null
     unless kept). Works on batch and streaming DataFrames; holds no state.
@@ -142,7 +160,7 @@ def decode(df: DataFrame, spec: RecordSpec, payload: str = "payload") -> DataFra
     v = F.col("_v")
     conversions = []
     for field in spec.fields:
-        value, absent, blank = _convert(v[field.json_name], field.kind)
+        value, absent, blank = _convert(v[field.json_name], field.kind, number_text(text, field.json_name))
         conversions += [value.alias(f"_val_{field.column}"), absent.alias(f"_abs_{field.column}"),
                         blank.alias(f"_blank_{field.column}")]
     staged = staged.select(*df.columns, "_utf8", "_is_null", "_is_object", "_keys",
@@ -153,7 +171,7 @@ def decode(df: DataFrame, spec: RecordSpec, payload: str = "payload") -> DataFra
         ~F.col("_utf8") | ~F.col("_is_object") | F.col("_no_struct") | F.col("_corrupt").isNotNull() | F.col("_keys").isNull()
     )
     allowed = F.array(*[F.lit(n) for n in spec.json_names])
-    unknown = F.size(F.array_except(F.col("_keys"), allowed)) > 0
+    unknown = F.lit(False) if ignore_unknown else F.size(F.array_except(F.col("_keys"), allowed)) > 0
     all_ok = F.lit(True)
     for field in spec.fields:
         ok = F.col(f"_val_{field.column}").isNotNull() | F.col(f"_abs_{field.column}") | F.col(f"_blank_{field.column}")

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from keytime.functions.encode import title_time_json, utc_day
 from keytime.operators.interval_join import interval_join, interval_left_outer_join, unmatched
+from keytime.operators.time_windows import at_moment, moments, nearest, totals_within
 from keytime.plans import feeds
 
+DAY_MS = 24 * 3600 * 1000
 EXACT_MS = 0
 SEVEN_SECONDS_MS = 7_000
-SEVEN_DAYS_MS = 7 * 24 * 3600 * 1000
+SEVEN_DAYS_MS = 7 * DAY_MS
 
 PAIR_COLUMNS = [
     "title_partition", "title_offset", "time_partition", "time_offset",
@@ -155,63 +157,101 @@ def window_join_hours_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- coverage and totals --------------------------------------------------
 
+def with_times_around(titles: DataFrame, times: DataFrame, window_ms: int) -> DataFrame:
+    """Titles with the number of times within ``window_ms`` and their total hours, found without building pairs."""
+    found = totals_within(moments(titles, "id", "ts"), times, "title_id", "ts", window_ms, window_ms,
+                          {"times": F.lit(1), "sum_hours": F.col("hours")})
+    return at_moment(titles, "id", "ts", found).withColumns({
+        c: F.coalesce(c, F.lit(0)).cast("decimal(38,0)") for c in ("times", "sum_hours")})
+
+
 def unmatched_titles_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title announcements with no work time of their id within seven days."""
-    titles = feeds.titles(spark, tables_dir)
-    pairs = typed_pairs(titles, feeds.times(spark, tables_dir), SEVEN_DAYS_MS)
-    ids = pairs.select(F.col("title_partition").alias("topic_partition"), F.col("title_offset").alias("record_offset"))
-    return unmatched(titles, ids, ["topic_partition", "record_offset"]).select(
+    return with_times_around(feeds.titles(spark, tables_dir), feeds.times(spark, tables_dir), SEVEN_DAYS_MS).where("times = 0").select(
         "topic_partition", "record_offset", "ts", "id", "name")
 
 
 def unmatched_times_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Work-time reports with no title announcement of their id within seven days."""
     times = feeds.times(spark, tables_dir)
-    pairs = typed_pairs(feeds.titles(spark, tables_dir), times, SEVEN_DAYS_MS)
-    ids = pairs.select(F.col("time_partition").alias("topic_partition"), F.col("time_offset").alias("record_offset"))
-    return unmatched(times, ids, ["topic_partition", "record_offset"]).select(
+    found = totals_within(moments(times, "title_id", "ts"), feeds.titles(spark, tables_dir), "id", "ts",
+                          SEVEN_DAYS_MS, SEVEN_DAYS_MS, {"titles": F.lit(1)})
+    return at_moment(times, "title_id", "ts", found).where(F.coalesce("titles", F.lit(0)) == 0).select(
         "topic_partition", "record_offset", "ts", "title_id", "hours")
 
 
 def title_hours_sum_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per title announcement: matching time records and their total hours within seven days.
 
-    Pairs are reduced per title with a partial (map-side) aggregation before
-    they meet the titles again on the unique title identity.
+    A total beyond 64 bits is null.
     """
-    titles = feeds.titles(spark, tables_dir)
-    pairs = typed_pairs(titles, feeds.times(spark, tables_dir), SEVEN_DAYS_MS)
-    per_title = pairs.groupBy(
-        F.col("title_partition").alias("topic_partition"), F.col("title_offset").alias("record_offset")
-    ).agg(F.count(F.lit(1)).alias("times"), F.sum("hours").alias("sum_hours"))
-    return titles.join(per_title, ["topic_partition", "record_offset"], "left").select(
-        "topic_partition", "record_offset", "ts", "id", "name",
-        F.coalesce("times", F.lit(0)).cast("bigint").alias("times"),
-        F.coalesce("sum_hours", F.lit(0)).cast("bigint").alias("sum_hours"),
-    )
+    titles = with_times_around(feeds.titles(spark, tables_dir), feeds.times(spark, tables_dir), SEVEN_DAYS_MS)
+    return titles.select("topic_partition", "record_offset", "ts", "id", "name",
+                         F.col("times").cast("bigint").alias("times"), F.col("sum_hours").try_cast("bigint").alias("sum_hours"))
 
 
 def busy_join_keys(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k ids producing the most seven-day pairs, with their title and time counts.
 
-    Counts per id are partial aggregates; only the top k rows are ranked in
-    one task, which is a bounded report by design.
+    Each title counts the times around it, so no pair is built. Only the top k
+    rows are ranked in one task, which is a bounded report by design.
     """
-    titles = feeds.titles(spark, tables_dir)
     times = feeds.times(spark, tables_dir)
-    pairs = typed_pairs(titles, times, SEVEN_DAYS_MS).groupBy("id").agg(F.count(F.lit(1)).alias("pairs"))
-    top = pairs.orderBy(F.desc("pairs"), F.asc("id")).limit(k)
-    title_counts = titles.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("titles"))
+    titles = with_times_around(feeds.titles(spark, tables_dir), times, SEVEN_DAYS_MS)
+    per_id = titles.where("times > 0 or id is not null").groupBy("id").agg(
+        F.count(F.lit(1)).alias("titles"), F.sum("times").cast("bigint").alias("pairs")).where("pairs > 0")
+    top = per_id.orderBy(F.desc("pairs"), F.asc("id")).limit(k)
     time_counts = times.where(F.col("title_id").isNotNull()).groupBy(F.col("title_id").alias("id")).agg(
         F.count(F.lit(1)).alias("times"))
-    ranked = top.join(title_counts, "id", "left").join(time_counts, "id", "left")
     w = Window.orderBy(F.desc("pairs"), F.asc("id"))
-    return ranked.select(
-        F.row_number().over(w).cast("int").alias("rank"), "id",
-        F.coalesce("titles", F.lit(0)).cast("bigint").alias("titles"),
-        F.coalesce("times", F.lit(0)).cast("bigint").alias("times"),
-        F.col("pairs").cast("bigint").alias("pairs"),
-    )
+    return top.join(time_counts, "id").select(F.row_number().over(w).cast("int").alias("rank"), "id", "titles", "times", "pairs")
+
+
+def nearest_time_per_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every title announcement the closest work time of its id, before or after, and how far away it is.
+
+    Of two equally far the earlier one is taken, then the one first in its
+    topic. Titles without an id or without any times have nulls.
+    """
+    titles = feeds.titles(spark, tables_dir)
+    found = nearest(moments(titles, "id", "ts"), feeds.times(spark, tables_dir), "title_id", "ts", ["topic_partition", "record_offset", "ts"])
+    time = F.col("nearest")
+    return at_moment(titles, "id", "ts", found).select(
+        "topic_partition", "record_offset", "ts", "id",
+        time["topic_partition"].alias("time_partition"), time["record_offset"].alias("time_offset"), time["ts"].alias("time_ts"),
+        (time["_at"] - F.unix_millis("ts")).alias("gap_ms"))
+
+
+def peak_hours_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every id the seven days with the most reported hours, of equal ones the earliest.
+
+    Every report ends one period: itself and all reports of its id up to seven
+    days before it.
+    """
+    times = feeds.times(spark, tables_dir)
+    periods = totals_within(moments(times, "title_id", "ts"), times, "title_id", "ts", SEVEN_DAYS_MS, 0,
+                            {"hours": F.col("hours"), "records": F.lit(1)})
+    peak = F.max(F.struct("hours", (-F.col("_ms")).alias("before"), "records")).alias("peak")
+    return periods.groupBy(F.col("_key").alias("title_id")).agg(peak).select(
+        "title_id", F.timestamp_millis(-F.col("peak.before")).alias("period_end"), "peak.hours",
+        F.col("peak.records").cast("bigint").alias("records"))
+
+
+def join_state_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles and times of each id that a seven-day streaming join holds at the end of each day.
+
+    A record is held on its own day and for as many days after it as the window
+    is wide. Days after the last record of either topic are left out.
+    """
+    daily = lambda df, key, kind: df.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("id"), utc_day("ts").alias("day"), F.lit(kind == "titles").cast("int").alias("titles"),
+        F.lit(kind == "times").cast("int").alias("times"))
+    rows = daily(feeds.titles(spark, tables_dir), "id", "titles").unionByName(daily(feeds.times(spark, tables_dir), "title_id", "times"))
+    counts = rows.groupBy("id", "day").agg(F.sum("titles").alias("titles"), F.sum("times").alias("times"))
+    held = counts.select("id", F.explode(F.sequence("day", F.date_add("day", SEVEN_DAYS_MS // DAY_MS))).alias("day"), "titles", "times")
+    last = rows.agg(F.max("day").alias("last_day"))
+    return held.join(F.broadcast(last), F.col("day") <= F.col("last_day")).groupBy("id", "day").agg(
+        F.sum("titles").alias("titles"), F.sum("times").alias("times"))
 
 
 def null_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,23 @@ TITLE_FIELDS = {"id": "long", "name": "string", "role": "string", "isManager": "
 WORK_TIME_FIELDS = {"titleId": "long", "hours": "long"}
 
 
+class _Int(int):
+    """An integer that keeps its spelling."""
+
+
+class _Float(float):
+    """A number with fraction or exponent that keeps its spelling."""
+
+
+def _spelt(kind):
+    def make(text):
+        number = kind(text)
+        number.text = text
+        return number
+
+    return make
+
+
 class _Reject(Exception):
     def __init__(self, reason):
         self.reason = reason
@@ -69,10 +86,10 @@ def _to_string(v):
         return None
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, (int, str)):
-        return str(v)
-    if isinstance(v, float):
-        return repr(v)
+    if isinstance(v, (int, float)):
+        return v.text
+    if isinstance(v, str):
+        return v
     raise _Reject("bad_type")
 
 
@@ -110,7 +127,8 @@ def decode(payload: bytes | None, fields: dict[str, str]):
     start = text.lstrip(" \t\r\n")
     if not start.startswith("{"):
         return ("rejected", "malformed", None)
-    decoder = json.JSONDecoder(object_pairs_hook=lambda pairs: pairs, parse_constant=_no_constants)
+    decoder = json.JSONDecoder(object_pairs_hook=lambda pairs: pairs, parse_constant=_no_constants,
+                               parse_int=_spelt(_Int), parse_float=_spelt(_Float))
     try:
         pairs, _ = decoder.raw_decode(start)
     except ValueError:
