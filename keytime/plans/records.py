@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from keytime.functions.decode import DROPPED_NULL, KEPT, REJECTED, decode, is_null_value, payload_text
+from keytime.functions.decode import DROPPED_NULL, KEPT, MALFORMED, REJECTED, decode, field_types, is_null_value, payload_text
 from keytime.functions.encode import job_key, title_json, utc_day
 from keytime.plans import correlation, feeds, pipeline
 from keytime.schemas import TOPIC_SPECS
@@ -173,6 +173,28 @@ def key_payload_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.where(F.col("incoming_key").isNull() | (F.col("incoming_key") != F.col("job_key")))
 
 
+def payload_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value types that producers send, per topic and day, and how many of those records are rejected.
+
+    Covers every payload that is a JSON object, rejected ones too. A repeated
+    field counts once, with its last value. ``known`` says whether the topic's
+    schema has the field.
+    """
+    parts = []
+    for table, (topic, spec) in zip((TITLE_RECORDS, TIME_RECORDS), TOPIC_SPECS.items()):
+        raw = read_topics(spark, tables_dir, (table,)).select(*RECORD_ID, "record_ts", "payload")
+        objects = decode(raw, spec).where((F.col("decode_status") == KEPT) | (F.col("reason") != MALFORMED))
+        parts.append(objects.select(*RECORD_ID, utc_day("record_ts").alias("day"), (F.col("decode_status") == REJECTED).alias("rejected"),
+                                    field_types().alias("fields")))
+    each = distinct_records(parts[0].unionByName(parts[1])).select("topic", "day", "rejected", F.inline("fields"))
+    known = F.lit(False)
+    for topic, spec in TOPIC_SPECS.items():
+        known = known | ((F.col("topic") == topic) & F.col("field").isin(*spec.json_names))
+    return each.groupBy("topic", "day", "field", "json_type").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("rejected").alias("rejected")).select(
+        "topic", "day", "field", "json_type", known.alias("known"), "records", "rejected")
+
+
 def audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic and stage record counts of one exact-instant correlation run.
 
