@@ -35,7 +35,7 @@ from tokenizers import Tokenizer
 
 from keytime.llm.bpe import byte_symbols
 from keytime.llm.tables import read, slices, written
-from keytime.llm.words import WordMemory, words
+from keytime.llm.words import WordMemory, one_thread, words
 
 FREQUENT_PAIRS = 1_000_000  # sent to all tasks at most, 13 bytes each
 PAIR = 2**32  # a pair of ids is first * PAIR + second
@@ -45,6 +45,7 @@ class ByteLevelTokens:
     """First side: a byte-level vocabulary file of the tokenizers library; words are encoded with the space before them."""
 
     def __init__(self, model: str):
+        one_thread()
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()

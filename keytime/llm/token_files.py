@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from keytime.llm.tables import parts, read, slices, written
-from keytime.llm.words import WordMemory, words
+from keytime.llm.words import WordMemory, one_thread, words
 from keytime.session import work_dir
 
 END_ID = 1
@@ -99,6 +99,7 @@ class WordEncoder:
     """Encodes texts with the tokenizers library, each distinct word once."""
 
     def __init__(self, model: str):
+        one_thread()
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()

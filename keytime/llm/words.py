@@ -7,6 +7,7 @@ other than white space, and each distinct word needs to be encoded only once.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterable
 
@@ -18,6 +19,11 @@ WORD = re.compile(r" (?:[^ ]+|(?<=\s) )*")
 REMEMBERED_BYTES = 256 * 2**20
 
 
+def one_thread() -> None:
+    """Keep the tokenizers library to the one core that the task has, unless the user has set this."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
+
 def words(text: str) -> list[str]:
     """The words of a text; joined by spaces, they give it back."""
     if LOOSE.search(text) or text.startswith(" "):
