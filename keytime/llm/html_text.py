@@ -11,6 +11,7 @@ A text that stands once on every page of a larger host belongs to the template.
 Vectors are compared by sums of hashes, so a host's pages never meet in one
 task. Null and empty pages have an empty text. Pages without a host, and hosts
 with a single page, have no template; their elements speak for themselves.
+Repeated rows count as one page of their host, and each gets its text.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from keytime.llm.tables import read
 
@@ -133,8 +136,12 @@ def token_hash(token: str) -> int:
     return xxhash.xxh3_64_intdigest(token) - 2**63
 
 
+def host() -> Column:
+    return F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]+)", 1))
+
+
 def with_host(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("host", F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]+)", 1)))
+    return pages.withColumn("host", host())
 
 
 def templates(pages: DataFrame) -> DataFrame:
@@ -162,25 +169,26 @@ def templates(pages: DataFrame) -> DataFrame:
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by ``text``, the main text of each page; other columns stay."""
-    pages = with_host(pages.drop("host", "template"))
-    found = templates(pages).persist()
-    if (found.agg(F.sum(F.size("template") + 4)).first()[0] or 0) <= BROADCAST_TOKENS:
+    """Replace ``html`` by ``text``, the main text of each page; other columns stay as they are."""
+    kept = [c for c in pages.columns if c not in ("html", "text")]
+    found = templates(with_host(pages.select("page_id", "url", "html"))).select(F.col("host").alias("_host"), F.col("template").alias("_template")).persist()
+    if (found.agg(F.sum(F.size("_template") + 4)).first()[0] or 0) <= BROADCAST_TOKENS:
         found = F.broadcast(found)
-    joined = pages.join(found, "host", "left").drop("host")
-    kept = [c for c in pages.columns if c not in ("html", "host", "text")]
+    joined = pages.join(found, host() == F.col("_host"), "left")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets: dict[bytes, set[int]] = {}
             texts = []
-            for source, template in zip(batch["html"], batch["template"], strict=True):
-                tokens = sets.setdefault(template.tobytes(), set(template.tolist())) if template is not None else set()
-                texts.append(Page(source).main_text(tokens) if source else "")
-            yield batch[kept].assign(text=texts)
-
-    kinds = {f.name: f.dataType.simpleString() for f in pages.schema.fields}
-    return joined.select(*kept, "html", "template").mapInPandas(run, ", ".join([*(f"`{c}` {kinds[c]}" for c in kept), "text string"]))
+            for source, template in zip(batch.column("html").to_pylist(), batch.column("_template"), strict=True):
+                own = template.values.to_numpy().tobytes() if template.is_valid else b""
+                if own not in sets:
+                    sets[own] = set(template.as_py() or ())
+                texts.append(Page(source).main_text(sets[own]) if source else "")
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], names=[*kept, "text"])
+
+    schema = StructType([pages.schema[c] for c in kept]).add("text", StringType())
+    return joined.select(*kept, "html", "_template").mapInArrow(run, schema)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

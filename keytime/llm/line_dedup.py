@@ -182,9 +182,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
                 n_lines.append((text or "").count("\n") + 1)
                 if keys:
                     gone = set(keys)
-                    kept = [line for line, k in zip(text.split("\n"), line_keys(text), strict=True) if k not in gone]
+                    kept = [line for line, k in zip((text or "").split("\n"), line_keys(text), strict=True) if k not in gone]
                     n_dropped.append(n_lines[-1] - len(kept))
-                    text = "\n".join(kept)
+                    text = None if text is None else "\n".join(kept)
                 else:
                     n_dropped.append(0)
                 texts.append(text)

@@ -43,7 +43,7 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
-ROW_KEY = ["_key", "_key2"]
+ROW_KEY = ["_row_of_id_and_text", "_row_of_text_and_id"]
 
 
 def with_row_key(df: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:

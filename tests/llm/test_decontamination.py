@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import Row
 
-from keytime.llm import decontamination
+from keytime.llm import decontamination, near_dedup
 
 
 def words(text):
@@ -53,3 +53,10 @@ def test_repeated_rows_and_empty_tables(spark):
     assert [r.n_hit for r in decontamination.contamination(docs, bench).collect()] == [2, 2, 2]
     assert decontamination.contamination(docs.limit(0), bench).count() == 0
     assert [r.n_hit for r in decontamination.contamination(docs, bench.limit(0)).collect()] == [0, 0, 0]
+
+
+def test_clashing_columns_stay(spark):
+    docs = spark.createDataFrame([(1, "some clean text", "mine")], "doc_id long, text string, _key string")
+    items = spark.createDataFrame([("a", "nothing of this is in there")], "item_id string, text string")
+    assert decontamination.without_benchmark(docs, items).collect() == docs.collect()
+    assert near_dedup.one_of_each(docs).collect() == docs.collect()

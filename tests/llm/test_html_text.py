@@ -41,3 +41,12 @@ def test_generated_pages(spark, sf001):
 def test_layout_names_do_not_hide_the_article():
     page = '<body class="no-sidebar %s"><div id="content" class="has-sidebar"><p>Story</p></div><div class="sidebar">Side</div></body>'
     assert [html_text.Page(page % c).main_text(set()) for c in ("", "sidebar")] == ["Story"] * 2
+
+
+def test_other_columns_stay(spark):
+    """Large ids next to nulls, and columns with names that the extraction uses."""
+    big = 2**60 + 1
+    rows = [(i, f"http://a.example/{i}", "<body><p>Story</p></body>", "mine", "own") for i in (big, None, 3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, template string, host string")
+    got = html_text.main_texts(pages).collect()
+    assert {(r.page_id, r.template, r.host, r.text) for r in got} == {(i, "mine", "own", "Story") for i in (big, None, 3)}

@@ -63,3 +63,11 @@ def test_documents_come_and_go(spark):
     gone = repeated.join(fewer, "key", "left_anti")
     left = line_dedup.updated_filters(filters, fewer.join(repeated, "key", "left_anti"), gone, shards=2).collect()
     assert not any(line_dedup.CuckooFilter.load(r.slots, r.spare).slots.any() for r in left)
+
+
+def test_null_text_beside_dropped_lines(spark):
+    """Rows with a null id are one document, and one of them may have no text."""
+    shared = "a line that three documents share"
+    docs = spark.createDataFrame([(None, None), (None, shared), (1, shared), (2, shared)], "doc_id long, text string")
+    got = sorted(((r.doc_id, r.text, r.n_dropped) for r in line_dedup.without_repeated_lines(docs).collect()), key=repr)
+    assert got == sorted([(None, None, 0), (None, "", 1), (1, "", 1), (2, shared, 0)], key=repr)
