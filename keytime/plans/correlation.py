@@ -280,10 +280,10 @@ def orphan_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hours_per_id_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily reported hours per position id."""
+    """Daily reported hours per position id; a total beyond 64 bits is null."""
     times = feeds.times(spark, tables_dir).where(F.col("title_id").isNotNull())
     return times.groupBy("title_id", utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum("hours"), F.lit(0)).cast("bigint").alias("hours"),
+        F.coalesce(F.sum(F.col("hours").cast("decimal(20,0)")), F.lit(0)).try_cast("bigint").alias("hours"),
         F.count_if(F.col("hours").isNull()).alias("null_hours"),
     )

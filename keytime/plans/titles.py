@@ -196,11 +196,11 @@ def hours_by_role_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted under the old role before the change and the new one after.
     Reports whose id has no earlier announcement are grouped under a null
     role. One row per role (exact text, null its own group) and UTC day:
-    reports, hours (sum of non-null hours), positions (distinct ids).
+    reports, hours (sum of non-null hours, null beyond 64 bits), positions (distinct ids).
     """
     enriched = times_with_title_as_of(spark, tables_dir).where(F.col("title_id").isNotNull())
     return enriched.groupBy("role", utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("reports"),
-        F.coalesce(F.sum("hours"), F.lit(0)).cast("bigint").alias("hours"),
+        F.coalesce(F.sum(F.col("hours").cast("decimal(20,0)")), F.lit(0)).try_cast("bigint").alias("hours"),
         F.countDistinct("title_id").alias("positions"),
     )
