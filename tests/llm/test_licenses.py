@@ -2,6 +2,8 @@
 
 import re
 
+import regex
+
 from keytime.llm import licenses
 
 TEXTS = [
@@ -36,7 +38,7 @@ def test_phrases(spark, corpus, sf001, documents_of):
 def test_contained_detection_is_suppressed(spark):
     df = spark.createDataFrame([("released under gnu general public license version 3 or agpl",)], "text string")
     found = licenses.detect(df).collect()[0].detections
-    assert [(d.label, d.priority) for d in found] == [("gpl-3.0", 1)]
+    assert [(d.label, d.priority) for d in found] == [("gpl-3.0", 3)]
 
 
 def test_signature_patterns_pass_the_gate():
@@ -46,3 +48,36 @@ def test_signature_patterns_pass_the_gate():
         plain_name = re.sub(r"\(\?:([^()|]*)[^()]*\)\??", r"\1", name).replace("[cs]", "c").replace("[1-4]", "4")
         assert key in plain_name, label
         assert gate.search(plain_name), label
+
+
+def plain_detections(text):
+    """All matches of all rules over the whole text at once, then the suppression."""
+    words = " ".join(["", *re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), ""])
+    hits = {(words[:m.start()].count(" "), words[:m.end()].count(" "), priority, label)
+            for priority, label, key, pattern, _ in licenses.signatures() if key in words for m in regex.finditer(pattern, words)}
+    return {b for b in hits if not any(a[0] <= b[0] and a[1] >= b[1] and (a[2] < b[2] or a[2] == b[2] and a[1] - a[0] > b[1] - b[0]) for a in hits)}
+
+
+def test_signatures_equal_a_plain_search(spark, sf001, documents_of):
+    """Texts made up for the test: wrapped notices, identifiers, repeats across window borders."""
+    wrapped = "/* This is free software under the GNU Lesser General Public\n * License version 2.1, or the\n * BSD\n * license */"
+    texts = [t for _, t in documents_of(sf001)] + TEXTS + [
+        wrapped, "SPDX-License-Identifier: MIT", "# SPDX-License-Identifier: Apache-2.0 OR GPL-3.0-only", "SPDX-License-Identifier: MPL-2.0\nint x;",
+        *("w " * n + "is licensed under the terms of the Apache License, Version 2.0 " * 40 for n in (0, 150, 171, 199)), "apache license 2.0 " * 3000,
+    ]
+    rows = licenses.detect(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = {r.doc_id: [(d.start, d.end, d.priority, d.label) for d in r.detections or []] for r in rows}
+    for i, text in enumerate(texts[:-1]):
+        assert sorted(got[i]) == sorted(plain_detections(text)), text
+    assert len(got[len(texts) - 1]) == 3000
+    labels = {texts[i]: {d[3] for d in found} for i, found in got.items()}
+    assert labels[wrapped] == {"lgpl-2.1", "bsd"}
+    assert labels["SPDX-License-Identifier: MIT"] == {"mit"}
+    assert labels["# SPDX-License-Identifier: Apache-2.0 OR GPL-3.0-only"] == {"apache-2.0", "gpl-3.0"}
+    assert labels["SPDX-License-Identifier: MPL-2.0\nint x;"] == {"mpl-2.0"}
+
+
+def test_empty_table_and_clashing_columns(spark):
+    rows = licenses.detect(spark.createDataFrame([("MIT License", "own", "mine")], "text string, places string, words string")).collect()
+    assert [(r.words, r.detections[0].label) for r in rows] == [("mine", "mit")]
+    assert licenses.detect(spark.createDataFrame([], "text string")).count() == 0
