@@ -3,15 +3,21 @@
 Pages of one host share a template. Its tokens are found by their occurrence
 vectors: how often a token occurs on each page of the host. Tokens with equal
 vectors form an equivalence class, and a class that covers all pages of the
-host is valid. An element is a token by its path, so the valid classes nest
-into each other as their paths do, and make up the template. What the template
-leaves open are its slots; the slot that holds the article is extracted.
-A text that stands once on every page of a larger host belongs to the template.
+host is valid. An element is a token by its path, and so is a text at its path,
+so the valid classes nest into each other as their paths do, and make up the
+template. What the template leaves open are its slots.
+
+The article is the element marked as such or else the smallest one that holds
+all slots. Inside it only whole boxes go: named containers whose every text
+belongs to the template, or whose name says that they hold adverts, notices,
+comments and the like. Single paragraphs stay even if every page has them, and
+so does any box with most of the article's text.
 
 Vectors are compared by sums of hashes, so a host's pages never meet in one
-task. Null and empty pages have an empty text. Pages without a host, and hosts
-with a single page, have no template; their elements speak for themselves.
-Repeated rows count as one page of their host, and each gets its text.
+task. Pages with equal texts count as one page of their host, and each gets its
+text; the rules are the same for every number of pages. Null and empty pages
+have an empty text. Pages without a host, and hosts with a single page, have no
+template; their elements speak for themselves.
 """
 
 from __future__ import annotations
@@ -30,7 +36,6 @@ from pyspark.sql.types import StringType, StructType
 
 from keytime.llm.tables import read
 
-SEEN_PAGES = 20  # pages a host must have before a repeated text counts as template
 BROADCAST_TOKENS = 2_000_000
 
 MARKUP = re.compile(
@@ -44,6 +49,9 @@ ASIDE = {"nav", "footer", "aside", "form", "head", "menu", "dialog", "button"}
 ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "footer",
                "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored", "subscribe",
                "comment-list", "cookie-banner", "cookie-notice", "main-nav", "nav-menu", "related-posts", "share-buttons", "site-footer", "site-nav", "social-share"}
+# Names made of parts, like ad-box or user-comments, unless they tell how a page is laid out.
+PARTS = re.compile(r"[-_]+")
+LAYOUT_PARTS = {"no", "has", "with", "without", "hide", "show"}
 NEVER_ASIDE = {"html", "body", "main", "article"}  # whatever their names say
 # An element that ends when another of its kind begins.
 ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -57,6 +65,7 @@ class Page:
         self.blocks: list[tuple[int, str]] = []
         parts: list[str] = []
         owner, stack, done = 0, [0], 0
+        hinted: list[int] = []  # elements with a part of their name that speaks of an aside
 
         def close_block() -> None:
             if text := " ".join(html.unescape("".join(parts)).split()):
@@ -89,9 +98,27 @@ class Page:
                 aside = aside or tag == "header" and not self.inside(parent, {"article", "main"})
                 self.elements.append((parent, tag + (" article" if "articlebody" in names else ""), f"{self.elements[parent][2]}/{tag}.{names}", aside))
                 stack.append(len(self.elements) - 1)
+                if names and not aside and tag not in NEVER_ASIDE and any(
+                        not ASIDE_NAMES.isdisjoint(own) and LAYOUT_PARTS.isdisjoint(own) for own in map(PARTS.split, names.split())):
+                    hinted.append(stack[-1])
             owner = stack[-1]
         parts.append(source[done:])
         close_block()
+        if hinted:
+            held = self.held([(e, t) for e, t in self.blocks if not self.elements[e][3]])
+            gone = {e for e in hinted if 2 * held[e] <= held[0]}
+            for i, (parent, tag, path, aside) in enumerate(self.elements):
+                if not aside and (i in gone or parent >= 0 and self.elements[parent][3]):
+                    self.elements[i] = (parent, tag, path, True)
+
+    def held(self, blocks: list[tuple[int, str]]) -> list[int]:
+        """How much text of the blocks each element holds."""
+        held = [0] * len(self.elements)
+        for e, text in blocks:
+            held[e] += len(text)
+        for e in range(len(held) - 1, 0, -1):  # parents come before their children
+            held[self.elements[e][0]] += held[e]
+        return held
 
     def inside(self, element: int, tags: set[str]) -> bool:
         while element >= 0:
@@ -105,31 +132,29 @@ class Page:
         return Counter([e[2] for e in self.elements[1:]] + [f"{self.elements[e][2]}\n{t}" for e, t in self.blocks if not self.elements[e][3]])
 
     def main_text(self, template: set[int]) -> str:
-        """The blocks of the slot with the article, one per line; ``template`` holds token hashes."""
-        held = [0] * len(self.elements)
-        slots = [(e, t) for e, t in self.blocks if not self.elements[e][3] and (not template or token_hash(f"{self.elements[e][2]}\n{t}") not in template)]
-        for e, text in slots:
-            while e >= 0:
-                held[e] += len(text)
-                e = self.elements[e][0]
+        """The blocks of the article, one per line; ``template`` holds token hashes."""
+        blocks = [(e, t) for e, t in self.blocks if not self.elements[e][3]]
+        fixed = [bool(template) and token_hash(f"{self.elements[e][2]}\n{t}") in template for e, t in blocks]
+        held = self.held(blocks)
+        slots = self.held([b for b, f in zip(blocks, fixed, strict=True) if not f])
         best, rank = 0, (0, False, 0)
         for i, (_, tag, path, aside) in enumerate(self.elements):
             if aside or not held[i]:
                 continue
             if "article" in tag or tag == "main":
                 own = (2 if "article" in tag else 1, not template or token_hash(path) in template, held[i])
-            elif tag in CONTAINERS and held[i] >= 0.7 * held[0]:
-                own = (0, not template or token_hash(path) in template, i)  # the innermost one
-            else:
-                continue
-            if own > rank:
-                best, rank = i, own
-        return "\n".join(t for e, t in slots if self._within(e, best))
-
-    def _within(self, element: int, outer: int) -> bool:
-        while element > outer:
-            element = self.elements[element][0]
-        return element == outer
+                if own > rank:
+                    best, rank = i, own
+            elif not rank[0] and slots[0] and slots[i] == slots[0] and tag in CONTAINERS:
+                best = i  # the smallest one so far that holds all slots
+        # What lies in the article, and in none of its boxes that are all template.
+        kept = [False] * len(self.elements)
+        kept[best] = True
+        for i in range(best + 1, len(kept)):
+            parent, tag, path, _ = self.elements[i]
+            box = tag in CONTAINERS and not path.endswith(f"/{tag}.") and held[i] and not slots[i] and 2 * held[i] <= held[best]
+            kept[i] = kept[parent] and not box
+        return "\n".join(t for e, t in blocks if kept[e])
 
 
 def token_hash(token: str) -> int:
@@ -150,18 +175,17 @@ def templates(pages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for host, page, source in zip(batch["host"], batch["page"], batch["html"], strict=True):
+            for host, source in zip(batch["host"], batch["html"], strict=True):
+                page = Page(source)
+                content = token_hash("\n".join(t for e, t in page.blocks if not page.elements[e][3]))
                 # The host itself is a token of every page, and so counts them.
-                tokens = Page(source).tokens() | Counter({"": 1})
-                rows += [(host, token_hash(t), page, n, "\n" in t) for t, n in tokens.items()]
-            yield pd.DataFrame(rows, columns=["host", "token", "page", "n", "is_text"])
-
-    pages = pages.where("host != '' and html is not null").select("host", F.xxhash64("page_id", "url").alias("page"), "html")
-    counts = pages.mapInPandas(run, "host string, token long, page long, n int, is_text boolean")
-    vectors = counts.groupBy("host", "token", "is_text").agg(
-        F.count("*").alias("pages"), F.max("n").alias("most"), F.sum(F.xxhash64("page", "n").cast("decimal(20,0)")).alias("vector"))
-    classes = vectors.where("pages > 1").groupBy("host", "vector", "pages").agg(
-        F.collect_list(F.when(~F.col("is_text") | ((F.col("pages") >= SEEN_PAGES) & (F.col("most") == 1)), F.col("token"))).alias("tokens"))
+                rows += [(host, token_hash(t), content, n) for t, n in (page.tokens() | Counter({"": 1})).items()]
+            yield pd.DataFrame(rows, columns=["host", "token", "page", "n"])
+
+    counts = pages.where("host != '' and html is not null").select("host", "html").mapInPandas(run, "host string, token long, page long, n int")
+    counts = counts.groupBy("host", "token", "page").agg(F.max("n").alias("n"))
+    vectors = counts.groupBy("host", "token").agg(F.count("*").alias("pages"), F.sum(F.xxhash64("page", "n").cast("decimal(20,0)")).alias("vector"))
+    classes = vectors.where("pages > 1").groupBy("host", "vector", "pages").agg(F.collect_list("token").alias("tokens"))
     # A class covers the host if it occurs on as many pages as the host has.
     whole = vectors.where(F.col("token") == token_hash("")).select("host", F.col("pages").alias("all_pages"))
     valid = classes.join(whole, "host").where("pages = all_pages")

@@ -23,10 +23,33 @@ def test_article_without_surroundings(spark, corpus):
     assert html_text.page_texts(spark, corpus()).count() == 0
 
 
-def test_text_on_every_page_is_template(spark, corpus):
-    page = "<body><article><p>Read us every day</p><p>Story %d</p></article></body>"
-    rows = html_text.page_texts(spark, corpus(pages=[(i, f"http://a.example/{i}", page % i) for i in range(30)])).collect()
-    assert all(r.text == f"Story {r.page_id}" for r in rows)
+def texts_of(spark, corpus, pages):
+    rows = html_text.page_texts(spark, corpus(pages=[(i, f"http://a.example/{i}", p) for i, p in enumerate(pages)])).collect()
+    return [r.text for r in sorted(rows)]
+
+
+def test_boxes_on_every_page_are_template(spark, corpus):
+    """For few and many pages alike: a repeated box goes, a repeated paragraph of the article stays."""
+    page = "<body><div class=top>Our site</div><article><div class=teaser>Read us every day</div><p>Abstract</p><p>Story %d goes on for a while</p></article></body>"
+    for n in (2, 19, 20):
+        assert texts_of(spark, corpus, [page % i for i in range(n)]) == [f"Abstract\nStory {i} goes on for a while" for i in range(n)]
+
+
+def test_one_article_under_many_addresses(spark, corpus):
+    page = "<body><div class=x><p>The same story</p><p>and its end</p></div></body>"
+    for n in (1, 19, 20):
+        assert texts_of(spark, corpus, [page] * n) == ["The same story\nand its end"] * n
+
+
+def test_article_in_two_siblings(spark, corpus):
+    page = "<body><div class=top>Our site</div><div class=w><div class=a><p>A long first part of story %d</p></div><div class=b><p>End %d</p></div></div><div class=low>Imprint</div></body>"
+    assert texts_of(spark, corpus, [page % (i, i) for i in range(3)]) == [f"A long first part of story {i}\nEnd {i}" for i in range(3)]
+
+
+def test_boxes_with_composed_names():
+    """The texts are made up."""
+    boxes = "".join(f'<div class="{c}"><p>Box</p></div>' for c in ("ad-box", "site-notice", "cookie-bar", "user_comments"))
+    assert html_text.Page(f"<article><p>A story of some length, longer than all boxes</p>{boxes}<p>End</p></article>").main_text(set()) == "A story of some length, longer than all boxes\nEnd"
 
 
 def test_generated_pages(spark, sf001):
