@@ -5,8 +5,15 @@ for each blob and rule version that was scanned, with the spans found. A run
 scans only pairs that the ledger lacks, each blob once however many documents
 hold it, and joins the spans back to all documents.
 
+The ledger is a Parquet folder that each run reads and extends. Set
+``keytime.secrets.ledger`` in the session to a shared folder to keep it between
+runs; without the setting a run starts a ledger of its own. Runs that overlap
+may scan a blob twice, which changes no result.
+
 A keyword test in the scan of the table keeps texts that cannot match any rule
-from being moved: they have no spans under this rule version.
+from being moved: they have no spans under this rule version. Very long texts are
+scanned whole, null texts are empty, repeated rows each get their spans, and
+columns named ``blob`` or ``spans`` are replaced.
 """
 
 from __future__ import annotations
@@ -15,10 +22,12 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytime.llm.tables import read, text_of
+from keytime.session import work_dir
 
 RULES_VERSION = "2"
 
@@ -37,6 +46,8 @@ BASE = ("assign", "access", "hex")
 GATE = r"(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{24}|PRIVATE KEY|eyJ|gh[pousr]_|glpat-|xox[abprs]-"
 
 SPANS = "array<struct<start:int,kind_no:int,kind:string,end:int>>"
+LEDGER = f"blob string, rules_version string, spans {SPANS}"
+LEDGER_SETTING = "keytime.secrets.ledger"
 
 
 def find_spans(text: str) -> list[tuple[int, int, str, int]]:
@@ -69,7 +80,24 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, text: str = "t
             found = [[dict(zip(("start", "kind_no", "kind", "end"), s, strict=True)) for s in find_spans(t)] for t in b["text"]]
             yield pd.DataFrame({"blob": b["blob"], "rules_version": RULES_VERSION, "spans": found})
 
-    return blobs.mapInPandas(run, f"blob string, rules_version string, spans {SPANS}")
+    return blobs.mapInPandas(run, LEDGER)
+
+
+def read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
+    """The ledger in a folder, each blob and rule version once; None before the first run."""
+    try:
+        return spark.read.schema(LEDGER).parquet(path).dropDuplicates(["blob", "rules_version"])
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def extended_ledger(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
+    """Scan what the ledger in ``path`` lacks, add it there, and return the whole ledger."""
+    spark = docs.sparkSession
+    scan_unseen(docs, read_ledger(spark, path), text).write.mode("append").parquet(path)
+    return read_ledger(spark, path)
 
 
 def findings(docs: DataFrame, ledger: DataFrame, text: str = "text") -> DataFrame:
@@ -88,10 +116,11 @@ def _listed(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts per base kind, a digest of the base spans, and all spans."""
     docs = read(spark, tables_dir, "documents", "doc_id", "text")
+    ledger = extended_ledger(docs, spark.conf.get(LEDGER_SETTING, None) or f"{work_dir(spark, 'secrets')}/ledger")
     spans = F.coalesce("spans", F.array().cast(SPANS))
     base = F.filter(spans, lambda s: s["kind"].isin(*BASE))
     count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
-    return findings(docs, scan_unseen(docs)).select(
+    return findings(docs, ledger).select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in BASE),
         F.sha2(_listed(base), 256).alias("base_sha256"),

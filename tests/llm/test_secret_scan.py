@@ -43,3 +43,20 @@ def test_only_unseen_blobs_are_scanned(spark):
     rows = {r.doc_id: len(r.spans or []) for r in secret_scan.findings(second, ledger.union(new)).collect()}
     assert rows == {1: 2, 2: 2, 3: 0, 4: 1}
     assert secret_scan.findings(second.limit(0), ledger).count() == 0
+
+
+def test_stored_ledger_grows_by_unseen_texts_only(spark, tmp_path):
+    """The secrets are made up for the test."""
+    folder = str(tmp_path / "ledger")
+    first = [(1, "password = hunter22"), (2, "password = hunter22"), (3, None), (4, "x" * 300_000 + " token: abcdef9")]
+    later = [*first, (5, "secret: zyxwvu1"), (6, "")]
+    sizes = []
+    for rows in (first, first, later):
+        docs = spark.createDataFrame([(*r, "own") for r in rows], "doc_id long, text string, spans string")
+        found = secret_scan.findings(docs, secret_scan.extended_ledger(docs, folder)).collect()
+        assert {r.doc_id: [(s.start, s.end) for s in r.spans or []] for r in found} == {
+            i: [(s[0], s[3]) for s in secret_scan.find_spans(t or "")] for i, t in rows}
+        sizes.append(spark.read.parquet(folder).count())
+    assert sizes == [2, 2, 3]
+    spark.read.parquet(folder).limit(1).write.mode("append").parquet(folder)  # a run that overlapped
+    assert secret_scan.findings(docs, secret_scan.read_ledger(spark, folder)).count() == len(later)
