@@ -129,17 +129,18 @@ def with_next_document(docs: DataFrame, ranges: int = 1000) -> DataFrame:
     """Add what the edited form needs of the next document: ``opening``, as long as a third of the own text, and ``next_fingerprint``.
 
     Texts move by id: whole to their own row's place, and as far as needed to
-    the document before them. No task holds a range of texts.
+    the document before them. No task holds a range of texts. Both joins take
+    the same columns of the documents, so that one shuffle of the texts serves both.
     """
-    docs = docs.select("doc_id", text_of().alias("text"))
-    docs = docs.select("*", F.coalesce("doc_id", F.lit(LEAST_ID)).alias("own_id"), F.xxhash64("text", F.isnull("doc_id")).alias("own_hash"))
+    docs = docs.select(F.coalesce("doc_id", F.lit(LEAST_ID)).alias("own_id"), F.xxhash64(text_of(), F.isnull("doc_id")).alias("own_hash"), text_of().alias("text"))
     order = next_documents(docs.select("own_id", "own_hash", F.length("text").alias("n_chars")), ranges)
     openings = (
         docs.withColumnsRenamed({"own_id": "next_id", "own_hash": "next_hash"}).join(order, ["next_id", "next_hash"])
         .select("own_id", "own_hash", F.substring("text", F.lit(1), F.floor(F.col("n_chars") / 3).cast("int")).alias("opening"), fingerprint(tree(F.col("text"))).alias("next_fingerprint"))
         .dropDuplicates(["own_id", "own_hash"])
     )
-    return docs.join(openings, ["own_id", "own_hash"]).select("doc_id", "text", "opening", "next_fingerprint")
+    doc_id = F.when((F.col("own_id") > LEAST_ID) | (F.col("own_hash") == F.xxhash64("text", F.lit(False))), F.col("own_id"))
+    return docs.join(openings, ["own_id", "own_hash"]).select(doc_id.alias("doc_id"), "text", "opening", "next_fingerprint")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
