@@ -1,10 +1,13 @@
 """Plan shapes the jobs rely on for speed at scale."""
 
 import re
+from datetime import datetime
+
+import pytest
 
 from keytime.functions.decode import decode
-from keytime.plans import correlation, feeds, pipeline
-from keytime.schemas import TITLE, WORK_TIME
+from keytime.plans import correlation, feeds, pipeline, records
+from keytime.schemas import ENVELOPE, TITLE, WORK_TIME
 from keytime.session import work_dir
 from keytime.sources.topics import read_topic_table
 
@@ -40,3 +43,24 @@ def test_join_keys_include_time_bucket(spark, sf001):
     plan = _physical(pairs)
     joins = re.findall(r"(?:SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin) \[([^\]]*)\]", plan)
     assert joins and all("_bucket" in keys and "id" in keys for keys in joins)
+
+
+# Made up for these tests: one title and one report for each id.
+def _topics(spark, folder) -> str:
+    for table, payload in (("title_records", '{"id": %d, "name": "n"}'), ("time_records", '{"titleId": %d, "hours": 1}')):
+        rows = [(b"k", (payload % i).encode(), table.replace("_records", "s"), 0, i, datetime(2024, 1, 1, i % 24)) for i in range(40)]
+        spark.createDataFrame(rows, ENVELOPE).write.parquet(f"{folder}/{table}.parquet")
+    return str(folder)
+
+
+# Jobs that join whole topics. Those that write a table on their way are given by the step that joins.
+TOPIC_JOINS = {
+    "audit_counts": records.audit_counts,
+}
+
+
+@pytest.mark.parametrize("job", TOPIC_JOINS)
+def test_topics_are_not_broadcast(spark, tmp_path, job):
+    plan = _physical(TOPIC_JOINS[job](spark, _topics(spark, tmp_path)))
+    joins = re.findall(r"(\w+Join) \[([^\]]*)\]", plan)
+    assert joins and {kind for kind, _ in joins} == {"SortMergeJoin"}
