@@ -56,6 +56,7 @@ def _topics(spark, folder) -> str:
 # Jobs that join whole topics. Those that write a table on their way are given by the step that joins.
 TOPIC_JOINS = {
     "audit_counts": records.audit_counts,
+    "busy_join_keys": lambda s, d: correlation.with_times_around(feeds.titles(s, d), feeds.times(s, d), correlation.SEVEN_DAYS_MS),
 }
 
 
