@@ -4,7 +4,8 @@ Titles are events: one position id is announced many times and its role or
 manager flag may change. An id's announcements are ordered by event time,
 then partition, then offset. Ordered scans run per (id, hour) chunk with a
 small carry pass between hours (:mod:`keytime.operators.sequence`), so an id
-with a long or busy history never lands in one task.
+with a long or busy history never lands in one task. Versions and hours grow
+with the topics, so they are joined by a shuffle (``merge``), not broadcast.
 """
 
 from __future__ import annotations
@@ -99,7 +100,7 @@ def history(titles: DataFrame) -> DataFrame:
     ).select("id", F.col("version").cast("int").alias("version"), "first.name", "first.role", "first.is_manager",
              F.col("first.ts").alias("valid_from"), "announcements")
     nxt = versions.select("id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
-    return versions.join(nxt, ["id", "version"], "left").select(
+    return versions.join(nxt.hint("merge"), ["id", "version"], "left").select(
         "id", "version", "name", "role", "is_manager", "valid_from", "valid_to", "announcements")
 
 
@@ -159,10 +160,10 @@ def _last_title(merged: DataFrame) -> DataFrame:
     per_hour = c.where(F.col("kind") == 0).groupBy("id", "_hour").agg(
         F.max(F.struct(*[F.col(o) for o in order], "title")).alias("_hlast"))
     hour_list = c.select("id", "_hour").distinct()
-    marks = hour_list.join(per_hour.select("id", "_hour", F.col("_hlast.title").alias("_t")), ["id", "_hour"], "left")
+    marks = hour_list.join(per_hour.select("id", "_hour", F.col("_hlast.title").alias("_t")).hint("merge"), ["id", "_hour"], "left")
     earlier = Window.partitionBy("id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     carry = marks.withColumn("_carry", F.last("_t", ignorenulls=True).over(earlier)).select("id", "_hour", "_carry")
-    c = c.join(carry, ["id", "_hour"], "left")
+    c = c.join(carry.hint("merge"), ["id", "_hour"], "left")
     return c.withColumn("as_of", F.coalesce("_in", "_carry")).drop("_in", "_carry", "_hour")
 
 
@@ -183,7 +184,7 @@ def hours_per_title_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     reported = _last_title(starts.unionByName(times)).where((F.col("kind") == 1) & F.col("as_of").isNotNull())
     totals = reported.groupBy("id", F.col("as_of.version").alias("version")).agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.col("hours").cast("decimal(20,0)")).alias("hours"))
-    return versions.join(totals, ["id", "version"], "left").select(
+    return versions.join(totals.hint("merge"), ["id", "version"], "left").select(
         "id", "version", "name", "role", "is_manager", "valid_from", "valid_to",
         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
         F.coalesce("hours", F.lit(0)).cast("decimal(38,0)").alias("hours"))

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from keytime.functions.decode import decode
-from keytime.plans import correlation, feeds, pipeline, records
+from keytime.plans import correlation, feeds, pipeline, records, titles
 from keytime.schemas import ENVELOPE, TITLE, WORK_TIME
 from keytime.session import work_dir
 from keytime.sources.topics import read_topic_table
@@ -57,6 +57,7 @@ def _topics(spark, folder) -> str:
 TOPIC_JOINS = {
     "audit_counts": records.audit_counts,
     "busy_join_keys": lambda s, d: correlation.with_times_around(feeds.titles(s, d), feeds.times(s, d), correlation.SEVEN_DAYS_MS),
+    "hours_by_role_day": titles.hours_by_role_day,
 }
 
 
