@@ -7,7 +7,8 @@ task, and one Kafka partition or one busy id can hold a large share of all
 records. Here every group is cut into chunks by a column that grows with the
 order (an offset range, an hour of event time): the scan runs per (group, chunk) window, and
 a small chunk-level pass carries the state of earlier chunks forward. Chunk
-tables have one row per chunk, so the carry pass is tiny.
+tables have one row per chunk, so the carry pass is small; with many groups it
+still has too many rows to broadcast, so it is joined by a shuffle (``merge``).
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def running_max_before(df: DataFrame, keys: list[str], order: list[str], value:
     per_chunk = c.groupBy(*keys, _CHUNK).agg(F.max(value).alias("_seq_cmax"))
     earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_chunk.withColumn("_seq_carry", F.max("_seq_cmax").over(earlier)).drop("_seq_cmax")
-    c = c.join(carry, [*keys, _CHUNK], "left")
+    c = c.join(carry.hint("merge"), [*keys, _CHUNK], "left")
     return c.withColumn(out, F.greatest("_seq_in", "_seq_carry")).drop("_seq_in", "_seq_carry", _CHUNK)
 
 
@@ -64,7 +65,7 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str], carry: list[s
         F.max(F.struct(*[F.col(o) for o in order], *[F.col(x).alias(f"v_{x}") for x in carry])).alias("_seq_last"))
     chunks = Window.partitionBy(*keys).orderBy(_CHUNK)
     prev_last = last.withColumn("_seq_prev", F.lag("_seq_last").over(chunks)).drop("_seq_last")
-    c = c.join(prev_last, [*keys, _CHUNK], "left")
+    c = c.join(prev_last.hint("merge"), [*keys, _CHUNK], "left")
     first = F.col(_RN) == F.lit(1)
     for col in carry:
         c = c.withColumn(prefix + col, F.when(first, F.col("_seq_prev")[f"v_{col}"]).otherwise(F.col(f"_seq_lag_{col}")))
@@ -81,5 +82,5 @@ def running_count(df: DataFrame, keys: list[str], order: list[str], flag: str, c
     per_chunk = c.groupBy(*keys, _CHUNK).agg(F.sum(as_int).alias("_seq_csum"))
     earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_chunk.withColumn("_seq_carry", F.sum("_seq_csum").over(earlier)).drop("_seq_csum")
-    c = c.join(carry, [*keys, _CHUNK], "left")
+    c = c.join(carry.hint("merge"), [*keys, _CHUNK], "left")
     return c.withColumn(out, F.col("_seq_in") + F.coalesce("_seq_carry", F.lit(0))).drop("_seq_in", "_seq_carry", _CHUNK)

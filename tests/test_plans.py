@@ -60,6 +60,7 @@ TOPIC_JOINS = {
     "hours_by_role_day": titles.hours_by_role_day,
     "hours_per_title_version": titles.hours_per_title_version,
     "project_title_time": correlation.project_title_time,
+    "title_history_intervals": lambda s, d: titles.history(titles.announcements(s, d)),
 }
 
 
