@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from keytime.functions.decode import decode
-from keytime.plans import correlation, feeds, pipeline, records, titles
+from keytime.plans import correlation, feeds, pipeline, records, replay, titles
 from keytime.schemas import ENVELOPE, TITLE, WORK_TIME
 from keytime.session import work_dir
 from keytime.sources.topics import read_topic_table
@@ -63,6 +63,7 @@ TOPIC_JOINS = {
     "title_history_intervals": lambda s, d: titles.history(titles.announcements(s, d)),
     "title_hours_sum_7d": correlation.title_hours_sum_7d,
     "title_role_changes": titles.title_role_changes,
+    "title_time_7d_deduped": replay.title_time_7d_deduped,
 }
 
 
