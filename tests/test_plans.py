@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from keytime.functions.decode import decode
-from keytime.plans import correlation, feeds, pipeline, records, replay, titles
+from keytime.plans import correlation, feeds, pipeline, records, replay, streams, titles
 from keytime.schemas import ENVELOPE, TITLE, WORK_TIME
 from keytime.session import work_dir
 from keytime.sources.topics import read_topic_table
@@ -70,6 +70,7 @@ TOPIC_JOINS = {
     "window_join_7s": correlation.window_join_7s,
     "window_join_exact": correlation.window_join_exact,
     "window_join_hours": correlation.window_join_hours,
+    "window_join_late_data": streams.window_join_late_data,
 }
 
 
