@@ -75,6 +75,7 @@ TOPIC_JOINS = {
     "window_join_left_outer_7d": correlation.window_join_left_outer_7d,
     "nearest_time_per_title": correlation.nearest_time_per_title,
     "times_with_title_as_of": titles.times_with_title_as_of,
+    "title_time_daily_backfill": lambda s, d: correlation.typed_pairs(feeds.titles(s, d), feeds.times(s, d), correlation.SEVEN_DAYS_MS),
 }
 
 
