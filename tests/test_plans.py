@@ -28,6 +28,14 @@ def test_each_payload_is_parsed_once(spark, sf001):
         assert plan.count("json_object_keys") + plan.count("jsonObjectKeys") == 1, table
 
 
+@pytest.mark.parametrize("table, spec", [("title_records", TITLE), ("time_records", WORK_TIME)])
+def test_decoding_is_compiled(spark, tmp_path, table, spec):
+    """The JVM interprets methods of over 8,000 bytes for every record."""
+    df = decode(read_topic_table(spark, _topics(spark, tmp_path), table), spec).where("decode_status = 'kept'")
+    code = df._jdf.queryExecution().debug().codegenToSeq()
+    assert code.size() and max(code.apply(i)._3().maxMethodCodeSize() for i in range(code.size())) <= 8000
+
+
 def test_typed_tables_are_pruned(spark, sf001):
     folder = work_dir(spark, "test_plans")
     pipeline.ingest(spark, sf001, folder)
