@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from keytime.functions.decode import decode
+from keytime.functions.decode import decode, field_types
 from keytime.plans import correlation, feeds, pipeline, records, replay, streams, titles
 from keytime.schemas import ENVELOPE, TITLE, WORK_TIME
 from keytime.session import work_dir
@@ -36,6 +36,11 @@ def test_decoding_is_compiled(spark, tmp_path, table, spec):
     assert code.size() and max(code.apply(i)._3().maxMethodCodeSize() for i in range(code.size())) <= 8000
 
 
+def test_field_types_parse_each_payload_once(spark, tmp_path):
+    plan = _optimized(read_topic_table(spark, _topics(spark, tmp_path), "title_records").select(field_types()))
+    assert plan.count("from_json(") == 2  # the second is for numbers beyond 64 bits and fractions alone
+
+
 def test_typed_tables_are_pruned(spark, sf001):
     folder = work_dir(spark, "test_plans")
     pipeline.ingest(spark, sf001, folder)
