@@ -61,5 +61,5 @@ def start_totals(spark: SparkSession, typed_table: str, folder: str, checkpoint:
     rows = totals(typed_stream(spark, typed_table, TITLES_TOPIC), typed_stream(spark, typed_table, TIMES_TOPIC))
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    with jobs.state_partitions_while_starting(spark, spark.sparkContext.defaultParallelism):
+    with jobs.state_settings_while_starting(spark, spark.sparkContext.defaultParallelism):
         return writer.start()

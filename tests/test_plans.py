@@ -8,7 +8,7 @@ import pytest
 from keytime.functions.decode import decode, field_types
 from keytime.plans import correlation, feeds, pipeline, records, replay, streams, titles
 from keytime.schemas import ENVELOPE, TITLE, WORK_TIME
-from keytime.session import work_dir
+from keytime.session import STATE_STORE, work_dir
 from keytime.sources.topics import read_topic_table
 
 
@@ -97,3 +97,27 @@ def test_topics_are_not_broadcast(spark, tmp_path, job):
     plan = _physical(TOPIC_JOINS[job](spark, _topics(spark, tmp_path)))
     joins = re.findall(r"(\w+Join) \[([^\]]*)\]", plan)
     assert joins and {kind for kind, _ in joins} == {"SortMergeJoin"}
+
+
+# Jobs whose streams keep state.
+STATEFUL = {
+    "ingest_stream": streams.ingest_stream,
+}
+
+
+@pytest.mark.parametrize("job", STATEFUL)
+def test_state_is_on_disk_in_any_session(spark, tmp_path, monkeypatch, job):
+    """A session that names no state store would keep the state of whole topics on the heap."""
+    folder = _topics(spark, tmp_path / "tables")
+    monkeypatch.setattr(streams, "work_dir", lambda *_: str(tmp_path / "runs"))
+    before = {key: spark.conf.get(key) for key in STATE_STORE}
+    try:
+        for key in STATE_STORE:
+            spark.conf.unset(key)
+        STATEFUL[job](spark, folder)
+        assert all(spark.conf.get(key, None) is None for key in STATE_STORE)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    started = [path.read_text() for path in (tmp_path / "runs").rglob("offsets/0")]
+    assert started and all("RocksDBStateStoreProvider" in text for text in started)
