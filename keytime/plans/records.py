@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytime.functions.decode import DROPPED_NULL, KEPT, MALFORMED, REJECTED, decode, field_types, is_null_value, payload_text
@@ -100,11 +100,10 @@ def decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rejects per topic and reason, with that day's record count and the reject share."""
-    outcome = feeds.outcomes(spark, tables_dir).withColumn("day", utc_day("ts"))
-    per_day = outcome.groupBy("topic", "day").agg(F.count(F.lit(1)).alias("records"))
-    rejects = outcome.where(F.col("decode_status") == REJECTED).groupBy("topic", "reason", "day").agg(
-        F.count(F.lit(1)).alias("rejects"))
-    return rejects.join(per_day, ["topic", "day"]).select(
+    counts = feeds.statuses(spark, tables_dir).groupBy("topic", "reason", utc_day("ts").alias("day")).agg(F.count(F.lit(1)).alias("rejects"))
+    # Records that are not rejected have no reason; a day has a few rows here.
+    of_day = F.sum("rejects").over(Window.partitionBy("topic", "day"))
+    return counts.withColumn("records", of_day).where(F.col("reason").isNotNull()).select(
         "topic", "reason", "day", "rejects", "records", (F.col("rejects") / F.col("records")).alias("share"))
 
 

@@ -41,6 +41,11 @@ def test_field_types_parse_each_payload_once(spark, tmp_path):
     assert plan.count("from_json(") == 2  # the second is for numbers beyond 64 bits and fractions alone
 
 
+def test_rejects_are_counted_in_one_pass(spark, tmp_path):
+    plan = _optimized(records.reject_summary(spark, _topics(spark, tmp_path)))
+    assert plan.count("from_json(") == 2  # one for each topic
+
+
 def test_typed_tables_are_pruned(spark, sf001):
     folder = work_dir(spark, "test_plans")
     pipeline.ingest(spark, sf001, folder)
