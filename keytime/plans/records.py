@@ -118,9 +118,10 @@ def route(records: DataFrame, quarantine_folder: str | None = None) -> DataFrame
 
     Records of a topic without a schema are not decoded: they are written to
     ``quarantine_folder`` with reason ``unknown_topic`` and counted. Returns
-    the kept records of the known topics in routed form.
+    the kept records of the known topics in routed form. Copies collapse after
+    decoding, so no task has to hold payloads to find them.
     """
-    records = distinct_records(records.select(*RECORD_ID, "record_ts", "record_key", "payload"))
+    records = records.select(*RECORD_ID, "record_ts", "payload")
     parts = []
     for topic, spec in TOPIC_SPECS.items():
         decoded = decode(records.where(F.col("topic") == topic), spec)
@@ -134,12 +135,12 @@ def route(records: DataFrame, quarantine_folder: str | None = None) -> DataFrame
             cols.get("hours", F.lit(None).cast("bigint")).alias("hours"),
         ))
     if quarantine_folder is not None:
-        unknown = records.where(~F.col("topic").isin(*TOPIC_SPECS)).select(
+        unknown = distinct_records(records.where(~F.col("topic").isin(*TOPIC_SPECS))).select(
             *RECORD_ID, F.col("record_ts").alias("ts"), payload_text().alias("payload"), F.lit(UNKNOWN_TOPIC).alias("reason"))
         seen = Observation("unknown_topics")
         unknown.observe(seen, F.count(F.lit(1)).alias("records")).write.mode("append").parquet(quarantine_folder)
         log.warning("records of unknown topics quarantined: %s", seen.get.get("records", 0))
-    return parts[0].unionByName(parts[1])
+    return distinct_records(parts[0].unionByName(parts[1]))
 
 
 def route_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

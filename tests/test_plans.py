@@ -9,7 +9,7 @@ from keytime.functions.decode import decode, field_types
 from keytime.plans import correlation, feeds, pipeline, records, replay, streams, titles
 from keytime.schemas import ENVELOPE, TITLE, WORK_TIME
 from keytime.session import STATE_STORE, work_dir
-from keytime.sources.topics import read_topic_table
+from keytime.sources.topics import read_topic_table, read_topics
 
 
 def _optimized(df) -> str:
@@ -46,6 +46,12 @@ def test_rejects_are_counted_in_one_pass(spark, tmp_path):
     assert plan.count("from_json(") == 2  # one for each topic
 
 
+def test_routing_keeps_no_payloads_to_find_copies(spark, tmp_path):
+    topics = read_topics(spark, _topics(spark, tmp_path))
+    keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", _physical(records.route(topics)))
+    assert keys and not any("payload" in k for k in keys)
+
+
 def test_typed_tables_are_pruned(spark, sf001):
     folder = work_dir(spark, "test_plans")
     pipeline.ingest(spark, sf001, folder)
